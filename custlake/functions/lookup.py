@@ -1,0 +1,23 @@
+"""Small reference maps turned into literal map columns.
+
+Reference data such as product names is a few rows.  Bringing it to the
+driver once and embedding it as a map literal avoids a join per use; the
+row limit guards against using this on a table that can grow.
+"""
+
+from __future__ import annotations
+
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def literal_map(df: DataFrame, key: str, value: str, limit: int = 10_000) -> Column:
+    rows = df.select(key, value).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"reference map over {limit} rows; join it instead")
+    pairs = [(r[0], r[1]) for r in rows if r[0] is not None]
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)])
