@@ -24,7 +24,7 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def bucketed_row_number(
-    df: DataFrame, key: str, ts: str, tiebreak: str, bucket: str = "1 day", out: str = "seq"
+    df: DataFrame, key: str, ts: str, tiebreak: str, bucket: str = "1 day", out: str = "seq", total: str | None = None
 ) -> DataFrame:
     """``row_number()`` per ``key`` ordered by (``ts``, ``tiebreak``), without one task per key.
 
@@ -32,12 +32,17 @@ def bucketed_row_number(
     window per key would put that share in one task.  Rows are numbered
     inside (key, time bucket) groups instead, and each bucket is shifted by
     the row count of the key's earlier buckets.  Those counts form a small
-    table (one row per key and bucket).
+    table (one row per key and bucket) that is joined back on (key, bucket),
+    so even the join spreads a hot key over its buckets.  With ``total`` the
+    key's row count is attached as well.
     """
     b = df.withColumn("_bucket", F.window(F.col(ts), bucket).start)
     counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_prev = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prev), F.lit(0))).drop("_n")
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prev), F.lit(0)))
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_n").over(Window.partitionBy(key)).cast("long"))
+    offsets = offsets.drop("_n")
     w_in = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
     return (
         b.withColumn("_local", F.row_number().over(w_in))

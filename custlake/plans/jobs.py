@@ -384,4 +384,201 @@ def account_detail(spark: SparkSession, root: str) -> DataFrame:
     return lookups.account_detail(_profiles(lake), lake.fact_invoice, lake.fact_work_order, lake.fact_account_daily)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F", "AS_OF", "Lake"}]
+
+# ------------------------------------------------------------------ entity graph
+
+def _tables(lake: Lake) -> dict[str, DataFrame]:
+    from custlake.sources.schemas import TABLES
+
+    return {name: lake.table(name) for name in TABLES}
+
+
+def entity_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Typed edges of the customer entity graph; the vertex table is written alongside."""
+    from custlake.operators import graph
+
+    t = _tables(Lake(spark, root))
+    out = work_dir(spark, "graph", source_tag(root))
+    edge_rows = graph.edges(t)
+    edge_rows.write.mode("overwrite").parquet(f"{out}/edges")
+    written = spark.read.parquet(f"{out}/edges")
+    graph.vertices(t, written).write.mode("overwrite").parquet(f"{out}/vertices")
+    return written
+
+
+def work_order_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Every appointment with its work order and account."""
+    from custlake.operators import graph
+
+    return graph.work_order_appointments(Lake(spark, root).fact_work_order)
+
+
+def customer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Technologies and speeds available to each customer."""
+    from custlake.operators import graph
+
+    lake = Lake(spark, root)
+    return graph.customer_coverage(lake.dim_customer, lake.dim_geography)
+
+
+def related_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Related tickets, area outages, contacts and accounts per customer."""
+    from custlake.operators import graph
+
+    lake = Lake(spark, root)
+    return graph.count_related(lake.dim_customer, lake.dim_account, lake.fact_contact, lake.fact_outage, lake.customer_events)
+
+
+def named_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Account membership in the named segments."""
+    from custlake.operators import graph
+
+    lake = Lake(spark, root)
+    return graph.named_segments(lake.dim_account, lake.dim_customer, lake.dim_geography, lake.fact_invoice, lake.fact_contact, AS_OF)
+
+
+# ------------------------------------------------------------------ event feed
+
+def customer_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each known customer's events in time order."""
+    from custlake.operators import events
+
+    lake = Lake(spark, root)
+    return events.customer_timeline(lake.customer_events, lake.dim_customer)
+
+
+def signal_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily page views, purchases, outage updates and open tickets per customer."""
+    from custlake.operators import events
+
+    return events.signal_trend(Lake(spark, root).customer_events, "1 day")
+
+
+def customer_state_at(spark: SparkSession, root: str) -> DataFrame:
+    """Outage ticket states as of 2026-06-15 12:00 UTC."""
+    from custlake.operators import events
+
+    return events.customer_state_at(Lake(spark, root).customer_events, "2026-06-15T12:00:00")
+
+
+def outage_impacts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer impact rows of area outages in the last 30 days."""
+    from custlake.operators import events
+
+    lake = Lake(spark, root)
+    services = service.customer_services(lake.dim_account, lake.fact_subscription, lake.product_catalog)
+    return events.outage_impacts(lake.fact_outage, lake.dim_customer, services, AS_OF, 30)
+
+
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Web sessions split by 30-minute inactivity."""
+    from custlake.operators import events
+
+    return events.web_sessions(Lake(spark, root).customer_events, 1800)
+
+
+def event_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the typed outage event and page view tables; return the outage event table."""
+    from custlake.sources.event_tables import load_event_tables
+
+    out = work_dir(spark, "events", source_tag(root))
+    return load_event_tables(spark, Lake(spark, root).customer_events, f"{out}/outage_events", f"{out}/page_views")
+
+
+# ------------------------------------------------------------------ routing and knowledge
+
+def _messages(lake: Lake) -> DataFrame:
+    from custlake.operators.facts import distinct_contacts
+
+    return distinct_contacts(lake.fact_contact).select("contact_id", "customer_id", "message")
+
+
+def message_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Journey and keyword scores per contact message."""
+    from custlake.operators import routing
+
+    lake = Lake(spark, root)
+    return routing.route(_messages(lake), routing.routing_profiles(_profiles(lake)))
+
+
+def account_brief(spark: SparkSession, root: str) -> DataFrame:
+    """Templated agent brief per profile."""
+    from custlake.operators import routing
+
+    return routing.account_brief(_profiles(Lake(spark, root)))
+
+
+def _knowledge_table(spark: SparkSession, root: str) -> str:
+    return work_dir(spark, "knowledge", source_tag(root), "documents")
+
+
+def knowledge_load(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the documents into the knowledge table."""
+    from custlake.sources.knowledge import load_knowledge
+
+    return load_knowledge(spark, Lake(spark, root).documents, _knowledge_table(spark, root))
+
+
+def knowledge_search(spark: SparkSession, root: str, k: int = 3, source: str | None = None) -> DataFrame:
+    """Top documents per customer message by BM25."""
+    from custlake.operators.search import knowledge_rows, search
+
+    lake = Lake(spark, root)
+    queries = _messages(lake).filter(F.trim(F.coalesce(F.col("message"), F.lit(""))) != "").select(
+        F.col("contact_id").alias("query_id"), F.col("message").alias("text")
+    )
+    hits = search(knowledge_rows(lake.documents), queries, k, source)
+    return hits.select(F.col("query_id").alias("contact_id"), "rank", "doc_id", "score")
+
+
+# ------------------------------------------------------------------ landing, layers and exports
+
+def landing_check(spark: SparkSession, root: str) -> DataFrame:
+    """Presence of every declared landing table (warns on missing ones)."""
+    from custlake.sources import landing
+
+    return landing.landing_check(spark, root)
+
+
+def _bronze(spark: SparkSession, root: str) -> str:
+    return work_dir(spark, "bronze", source_tag(root))
+
+
+def bronze_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the bronze copy of every landing table and report rows per table."""
+    from custlake.sources import landing
+
+    return landing.bronze_load(spark, root, _bronze(spark, root))
+
+
+def gold_curation(spark: SparkSession, root: str) -> DataFrame:
+    """Build the gold layer from bronze (loading bronze first when it is absent)."""
+    from custlake.sources import landing
+    from custlake.sources.files import list_names
+    from custlake.sources.schemas import TABLES
+
+    bronze = _bronze(spark, root)
+    if not set(TABLES) <= set(list_names(spark, bronze)):
+        landing.bronze_load(spark, root, bronze)
+    return landing.gold_curation(spark, bronze, work_dir(spark, "gold", source_tag(root), "layer"))
+
+
+def table_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the twelve tables and in total, written as a JSON manifest."""
+    from custlake.sources import landing
+
+    return landing.table_manifest(spark, _tables(Lake(spark, root)), work_dir(spark, "manifest", source_tag(root)))
+
+
+def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan child rows per declared relationship."""
+    from custlake.sources import landing
+
+    return landing.referential_integrity(_tables(Lake(spark, root)))
+
+
+def dataset_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export every table as CSV and Parquet and report rows written."""
+    from custlake.sources import landing
+
+    return landing.dataset_export(spark, _tables(Lake(spark, root)), work_dir(spark, "export", source_tag(root)))
