@@ -341,8 +341,8 @@ def train_churn(
     split: DataFrame,
     model_root: str,
     seed: int = 42,
-    max_iter: int = 100,
-    max_depth: int = 3,
+    max_iter: int = 20,
+    max_depth: int = 5,
     step_size: float = 0.1,
 ) -> DataFrame:
     """Fit gradient-boosted trees on the training split, measure holdout AUC, save a new version.

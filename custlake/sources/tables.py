@@ -18,10 +18,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landing table with its declared schema."""
+    """Scan one table with its declared schema.
+
+    A landing folder names tables ``<name>.parquet``; a layer written by the
+    library (bronze, gold) names them ``<name>``.  Both are accepted.
+    """
+    from custlake.sources.files import exists
+
     schema = SCHEMAS[name] if name in SCHEMAS else (DOCUMENTS if name == "documents" else None)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if not exists(spark, path) and exists(spark, f"{root.rstrip('/')}/{name}"):
+        path = f"{root.rstrip('/')}/{name}"
+    return reader.parquet(path)
 
 
 class Lake:
