@@ -420,3 +420,65 @@ def score_distribution(scores: DataFrame, recommendations: DataFrame) -> DataFra
 SPLIT_SCHEMA = T.StructType(
     [T.StructField("account_id", T.StringType()), T.StructField("churn_label", T.LongType()), T.StructField("split", T.StringType())]
 )
+
+
+# Reference SQL (DuckDB, tables as views under their names), business date 2026-06-30.
+CHURN_FEATURES_SQL = """
+WITH priced AS (
+  SELECT s.account_id, CAST(p.price AS DECIMAL(18,2)) + coalesce(CAST(d.price AS DECIMAL(18,2)), 0) AS mrc
+  FROM fact_subscription s
+  LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'plan') p ON p.code = s.plan_id
+  LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'device') d ON d.code = s.device_id
+  WHERE s.end_date IS NULL),
+subs AS (SELECT account_id, count(*) AS product_count, CAST(sum(mrc) AS DOUBLE) AS total_mrc FROM priced GROUP BY account_id),
+unpaid AS (SELECT account_id, count(*) AS unpaid_ct FROM fact_invoice WHERE NOT paid GROUP BY account_id),
+q AS (SELECT account_id, avg(uptime_pct) AS avg_uptime, avg(latency_ms) AS avg_latency
+      FROM (SELECT DISTINCT * FROM fact_account_daily) GROUP BY account_id),
+c AS (SELECT customer_id, avg(survey.csat) AS avg_csat, count(*) FILTER (WHERE reason = 'cancel_request') AS cancel_ct
+      FROM (SELECT DISTINCT ON (contact_id) * FROM fact_contact) WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT a.account_id, a.customer_id, k.tenure_months,
+       CASE WHEN a.autopay THEN 1 ELSE 0 END AS autopay,
+       CASE a.credit_class WHEN 'A' THEN 0 WHEN 'B' THEN 1 ELSE 2 END AS credit_risk,
+       coalesce(product_count, 0) AS product_count, coalesce(total_mrc, 0.0) AS total_mrc,
+       coalesce(unpaid_ct, 0) AS unpaid_ct, coalesce(avg_uptime, 100.0) AS avg_uptime,
+       coalesce(avg_latency, 20.0) AS avg_latency, coalesce(avg_csat, 5.0) AS avg_csat,
+       coalesce(cancel_ct, 0) AS cancel_ct, a.churn_label
+FROM dim_account a JOIN dim_customer k USING (customer_id)
+LEFT JOIN subs USING (account_id) LEFT JOIN unpaid USING (account_id) LEFT JOIN q USING (account_id)
+LEFT JOIN c ON c.customer_id = a.customer_id
+"""
+
+RULE_CHURN_SCORE_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL}),
+s AS (
+  SELECT f.*, a.status,
+         least(greatest(10 + CASE WHEN status = 'suspended' THEN 25 ELSE 0 END + 10 * least(unpaid_ct, 3)
+                        + CASE WHEN avg_uptime < 99 THEN 20 ELSE 0 END + CASE WHEN avg_csat <= 2.5 THEN 20 ELSE 0 END
+                        + CASE WHEN cancel_ct > 0 THEN 25 ELSE 0 END + CASE WHEN tenure_months < 6 THEN 10 ELSE 0 END
+                        - CASE WHEN tenure_months > 48 THEN 5 ELSE 0 END + CASE WHEN autopay = 0 THEN 5 ELSE 0 END, 1), 98) AS h
+  FROM f JOIN (SELECT account_id, status FROM dim_account) a USING (account_id))
+SELECT customer_id, account_id, h / 100.0 AS churn_probability,
+       CASE WHEN h >= 55 THEN 'High' WHEN h >= 30 THEN 'Medium' ELSE 'Low' END AS risk_band,
+       CASE WHEN status = 'suspended' THEN 'account suspended' WHEN unpaid_ct > 0 THEN 'unpaid invoices'
+            WHEN avg_uptime < 99 THEN 'degraded service' WHEN avg_csat <= 2.5 THEN 'low satisfaction'
+            WHEN cancel_ct > 0 THEN 'cancellation intent' WHEN tenure_months < 6 THEN 'new/short tenure'
+            ELSE 'stable account' END AS top_reason,
+       DATE '2026-06-30' AS scored_date
+FROM s
+"""
+
+CROSSSELL_SCORING_SQL = """
+WITH o AS (
+  SELECT account_id, bool_or(product_id = 'PROD_MOB') AS mob, bool_or(product_id = 'PROD_TV') AS tv,
+         bool_or(product_id = 'PROD_VOICE') AS voice
+  FROM fact_subscription GROUP BY account_id)
+SELECT a.account_id,
+       CASE WHEN NOT mob THEN 'PROD_MOB' WHEN NOT tv THEN 'PROD_TV' ELSE 'PROD_VOICE' END AS recommended_product_id,
+       CASE WHEN NOT mob THEN 'PROMO_XSELL_1' WHEN NOT tv THEN 'PROMO_XSELL_2' END AS recommended_promotion_id,
+       (80 + least(c.tenure_months, 60)) * 5 / 1000.0 AS score,
+       CASE WHEN NOT mob THEN 'Internet customer without mobile' WHEN NOT tv THEN 'Eligible for TV + internet bundle'
+            ELSE 'Add home phone to bundle' END AS rationale,
+       DATE '2026-06-30' AS scored_date
+FROM dim_account a JOIN dim_customer c USING (customer_id) JOIN o USING (account_id)
+WHERE a.status <> 'cancelled' AND NOT (mob AND tv AND voice)
+"""

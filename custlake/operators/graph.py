@@ -174,3 +174,29 @@ def named_segments(
         DataFrame.unionByName,
         [df.select(F.lit(name).alias("segment"), "account_id", "customer_id") for name, df in parts],
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+CUSTOMER_COVERAGE_SQL = """
+SELECT customer_id, geo_id, zip, cov.coverage_id AS coverage_id, cov.technology AS technology,
+       cov.max_down_mbps AS max_down_mbps, cov.max_up_mbps AS max_up_mbps
+FROM (SELECT c.customer_id, c.geo_id, g.zip, unnest(g.coverage) AS cov
+      FROM dim_customer c JOIN dim_geography g USING (geo_id))
+"""
+
+WORK_ORDER_APPOINTMENTS_SQL = """
+SELECT account_id, work_order_id, type, ap.appointment_id AS appointment_id, ap.status AS status,
+       ap.technician AS technician,
+       CAST(try_strptime(ap.window_start || ' +0000', '%Y-%m-%d %H:%M %z') AS TIMESTAMPTZ) AS window_start_ts,
+       CAST(try_strptime(ap.window_end || ' +0000', '%Y-%m-%d %H:%M %z') AS TIMESTAMPTZ) AS window_end_ts
+FROM (SELECT account_id, work_order_id, type, unnest(appointments) AS ap FROM fact_work_order)
+"""
+
+RELATED_COUNTS_SQL = """
+SELECT c.customer_id,
+  coalesce((SELECT count(DISTINCT e.outage.outage_event_id) FROM customer_events e WHERE e.customer_id = c.customer_id), 0) AS outage_tickets,
+  coalesce((SELECT count(*) FROM fact_outage o WHERE o.geo_id = c.geo_id), 0) AS area_outages,
+  coalesce((SELECT count(DISTINCT k.contact_id) FROM fact_contact k WHERE k.customer_id = c.customer_id), 0) AS contacts,
+  coalesce((SELECT count(*) FROM dim_account a WHERE a.customer_id = c.customer_id), 0) AS accounts
+FROM dim_customer c
+"""

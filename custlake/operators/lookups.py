@@ -145,11 +145,18 @@ def top_at_risk(profiles: DataFrame, k: int = 10) -> DataFrame:
 
 def service_averages(daily: DataFrame) -> DataFrame:
     """Mean uptime (2 dp) and latency (1 dp) over all quality days, and days with uptime."""
+    # Means are taken over exact decimals so that half-way values round up as written.
+    exact = "decimal(20,6)"
     per = distinct_days(daily).groupBy("account_id").agg(
-        F.avg("uptime_pct").alias("_up"), F.avg("latency_ms").alias("_lat"), F.count("uptime_pct").alias("days_measured")
+        F.avg(F.col("uptime_pct").cast(exact)).alias("_up"),
+        F.avg(F.col("latency_ms").cast(exact)).alias("_lat"),
+        F.count("uptime_pct").alias("days_measured"),
     )
     return per.filter(F.col("_up").isNotNull() | F.col("_lat").isNotNull()).select(
-        "account_id", F.round("_up", 2).alias("avg_uptime"), F.round("_lat", 1).alias("avg_latency"), "days_measured"
+        "account_id",
+        F.round("_up", 2).cast("double").alias("avg_uptime"),
+        F.round("_lat", 1).cast("double").alias("avg_latency"),
+        "days_measured",
     )
 
 
@@ -245,3 +252,56 @@ def account_detail(
         "risk_band",
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+INVOICE_HISTORY_SQL = """
+SELECT account_id, CAST(rank AS INTEGER) AS rank, invoice_id, period_start, period_end, due_date, amount, paid, is_first_bill
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY period_end DESC, invoice_id DESC) AS rank FROM fact_invoice)
+WHERE rank <= 12
+"""
+
+WORK_ORDER_HISTORY_SQL = """
+SELECT account_id, CAST(rank AS INTEGER) AS rank, work_order_id, type, opened_date, closed_date, status, priority,
+       CAST(len(appointments) AS INTEGER) AS appointment_count
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY opened_date DESC, work_order_id DESC) AS rank
+      FROM fact_work_order)
+WHERE rank <= 20
+"""
+
+USAGE_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_account_daily),
+p AS (SELECT account_id, count(*) AS days, sum(coalesce(gb_used, 0)) AS gb_total, max(coalesce(gb_used, 0)) AS gb_peak,
+             sum(coalesce(minutes_used, 0)) AS minutes_total, max(coalesce(minutes_used, 0)) AS minutes_peak
+      FROM d GROUP BY account_id)
+SELECT a.account_id, coalesce(days, 0) AS days, coalesce(gb_total, 0.0) AS gb_total,
+       CASE WHEN days > 0 THEN gb_total / days ELSE 0.0 END AS gb_avg, coalesce(gb_peak, 0.0) AS gb_peak,
+       CAST(coalesce(minutes_total, 0) AS BIGINT) AS minutes_total,
+       CASE WHEN days > 0 THEN minutes_total / days ELSE 0.0 END AS minutes_avg,
+       CAST(coalesce(minutes_peak, 0) AS BIGINT) AS minutes_peak
+FROM dim_account a LEFT JOIN p USING (account_id)
+"""
+
+SERVICE_AVERAGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_account_daily)
+SELECT account_id, CAST(round(avg(CAST(uptime_pct AS DECIMAL(20,6))), 2) AS DOUBLE) AS avg_uptime,
+       CAST(round(avg(CAST(latency_ms AS DECIMAL(20,6))), 1) AS DOUBLE) AS avg_latency,
+       count(uptime_pct) AS days_measured
+FROM d GROUP BY account_id HAVING count(uptime_pct) > 0 OR count(latency_ms) > 0
+"""
+
+AREA_OUTAGES_SQL = """
+SELECT c.customer_id, o.outage_id, o.geo_id, o.start_time, o.severity
+FROM dim_customer c JOIN fact_outage o ON o.geo_id = c.geo_id
+WHERE o.start_time >= TIMESTAMPTZ '2026-06-16 00:00:00+00'
+"""
+
+OWNED_PRODUCTS_SQL = """
+SELECT a.customer_id, s.account_id, s.subscription_id, s.product_id, p.name AS product_name, s.plan_id,
+       CAST(CAST(pl.price AS DECIMAL(18,2)) + coalesce(CAST(d.price AS DECIMAL(18,2)), 0) AS DOUBLE) AS mrc,
+       CASE WHEN s.end_date IS NULL THEN 'active' ELSE 'ended' END AS status
+FROM fact_subscription s JOIN dim_account a USING (account_id)
+LEFT JOIN (SELECT code, name FROM product_catalog WHERE kind = 'product') p ON p.code = s.product_id
+LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'plan') pl ON pl.code = s.plan_id
+LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'device') d ON d.code = s.device_id
+"""

@@ -241,3 +241,48 @@ def account_signals(profiles: DataFrame) -> DataFrame:
         F.when(paid, F.lit("current")).otherwise(F.lit("payment due")).alias("balance_label"),
         F.when(paid, F.lit("paid")).otherwise(F.lit("unpaid")).alias("invoice_label"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the building blocks.
+PRICED_SUBSCRIPTIONS_SQL = """
+SELECT s.*, CAST(CAST(p.price AS DECIMAL(18,2)) + COALESCE(CAST(d.price AS DECIMAL(18,2)), 0) AS DOUBLE) AS mrc,
+       s.end_date IS NULL AS active
+FROM fact_subscription s
+LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'plan') p ON p.code = s.plan_id
+LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'device') d ON d.code = s.device_id
+"""
+
+SUBSCRIPTION_PRICING_SQL = f"""
+SELECT subscription_id, account_id, product_id, plan_id, mrc, active FROM ({PRICED_SUBSCRIPTIONS_SQL})
+"""
+
+SUBSCRIPTION_SUMMARY_SQL = f"""
+SELECT account_id, count(*) AS active_products,
+       CAST(sum(CAST(mrc AS DECIMAL(18,2))) AS DOUBLE) AS total_mrc,
+       string_agg(product_id, ', ' ORDER BY product_id) AS product_list
+FROM ({PRICED_SUBSCRIPTIONS_SQL}) WHERE active GROUP BY account_id
+"""
+
+LATEST_INVOICE_SQL = """
+SELECT account_id, invoice_id, period_end, amount, due_date, paid, is_first_bill FROM fact_invoice
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY period_end DESC, invoice_id DESC) = 1
+"""
+
+OPEN_BALANCE_SQL = """
+SELECT account_id, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS open_balance, count(*) AS unpaid_invoices
+FROM fact_invoice WHERE NOT paid GROUP BY account_id
+"""
+
+OPEN_WORK_ORDERS_SQL = """
+SELECT account_id, count(*) AS open_work_orders FROM fact_work_order WHERE status = 'open' GROUP BY account_id
+"""
+
+LAST_CONTACT_SQL = """
+SELECT customer_id, max(contact_ts) AS last_contact_ts FROM fact_contact
+WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+RECENT_OUTAGE_GEOS_SQL = """
+SELECT geo_id, count(*) AS recent_outages FROM fact_outage
+WHERE start_time >= TIMESTAMPTZ '2026-06-16 00:00:00+00' GROUP BY geo_id
+"""

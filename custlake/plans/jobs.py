@@ -582,3 +582,70 @@ def dataset_export(spark: SparkSession, root: str) -> DataFrame:
     from custlake.sources import landing
 
     return landing.dataset_export(spark, _tables(Lake(spark, root)), work_dir(spark, "export", source_tag(root)))
+
+
+
+
+# ------------------------------------------------------------------ business measures
+
+def _semantic_model(lake: Lake):
+    from custlake.operators.facts import distinct_contacts, distinct_days
+    from custlake.operators.measures import SemanticModel
+
+    facts = {
+        "customer": lake.dim_customer,
+        "account": lake.dim_account,
+        "subscription": _priced(lake),
+        "invoice": lake.fact_invoice,
+        "daily": distinct_days(lake.fact_account_daily),
+        "offer": lake.fact_offer,
+        "contact": distinct_contacts(lake.fact_contact),
+        "churn": _rule_scores(lake),
+    }
+    return SemanticModel(facts, lake.dim_geography, lake.dim_customer, lake.dim_account)
+
+
+def measures_total(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve business measures over all data, as one row."""
+    from custlake.operators.measures import MEASURE_NAMES, measure
+
+    return measure(_semantic_model(Lake(spark, root)), MEASURE_NAMES[:12])
+
+
+def measures_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve measures per region of the customer's area, with an ``(all)`` row."""
+    from custlake.operators.measures import MEASURE_NAMES, measure
+
+    return measure(_semantic_model(Lake(spark, root)), MEASURE_NAMES[:12], by=["region"], total=True)
+
+
+def measures_by_segment_status(spark: SparkSession, root: str) -> DataFrame:
+    """Account and revenue measures per customer segment and account status."""
+    from custlake.operators.measures import measure
+
+    lake = Lake(spark, root)
+    slices = (
+        lake.dim_account.join(lake.dim_customer.select("customer_id", "segment"), "customer_id")
+        .select("segment", F.col("status").alias("account_status"))
+        .distinct()
+    )
+    names = ["accounts", "active_accounts", "suspended_accounts", "monthly_recurring_revenue", "total_billed", "open_balance"]
+    return measure(_semantic_model(lake), names, by=["segment", "account_status"], slices=slices)
+
+
+def measure_slicing(spark: SparkSession, root: str) -> DataFrame:
+    """Every measure by region and segment for consumer and premium customers, with a total row."""
+    from custlake.operators.measures import MEASURE_NAMES, measure
+
+    return measure(
+        _semantic_model(Lake(spark, root)), MEASURE_NAMES[:12], by=["region", "segment"],
+        where={"segment": ["Consumer", "Premium"]}, total=True,
+    )
+
+
+def approx_measures_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers, active accounts and high-risk customers per region."""
+    from custlake.operators.measures import measure
+
+    names = ["est_customers", "est_active_accounts", "est_high_risk_customers"]
+    return measure(_semantic_model(Lake(spark, root)), names, by=["region"], total=True)

@@ -186,3 +186,17 @@ def read_csv_export(spark: SparkSession, out: str, name: str) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{cc} -> {p}.{pc}' AS relationship, count(*) AS orphans FROM {c} "
+    f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+    for c, cc, p, pc in RELATIONSHIPS
+)
+
+TABLE_MANIFEST_SQL = (
+    "WITH t AS ("
+    + " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in TABLES)
+    + ") SELECT * FROM t UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM t"
+)
