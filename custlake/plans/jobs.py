@@ -38,14 +38,6 @@ def _rule_scores(lake: Lake) -> DataFrame:
     return churn.rule_churn_score(_features(lake), AS_OF)
 
 
-def _rule_scores_explained(lake: Lake) -> DataFrame:
-    """Rule scores whose reason is the importance-weighted explanation, as the profile shows."""
-    feats = _features(lake)
-    scores = churn.rule_churn_score(feats, AS_OF)
-    reasons = churn.top_reason(feats, scores)
-    return scores.drop("top_reason").join(reasons, "account_id")
-
-
 def _crosssell(lake: Lake) -> DataFrame:
     return churn.cross_sell(lake.dim_account, lake.dim_customer, lake.fact_subscription, AS_OF)
 
@@ -61,7 +53,7 @@ def _profiles(lake: Lake) -> DataFrame:
         profile.open_work_orders(lake.fact_work_order),
         profile.last_contact(lake.fact_contact),
         profile.recent_outage_geos(lake.fact_outage, AS_OF, 14),
-        _rule_scores_explained(lake),
+        _rule_scores(lake),
         _crosssell(lake),
         AS_OF,
     )
