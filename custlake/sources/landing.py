@@ -158,7 +158,7 @@ def dataset_export(
                 n = _write_counted(
                     _csv_ready(df), path, "csv", header="true", nullValue="", emptyValue='""',
                     timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", dateFormat="yyyy-MM-dd", timeZone="UTC",
-                    escape='"',
+                    escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                 )
             elif fmt == "parquet":
                 n = _write_counted(df, path)
@@ -174,8 +174,11 @@ def read_csv_export(spark: SparkSession, out: str, name: str) -> DataFrame:
     flat = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.StructType)) else f.dataType) for f in schema.fields]
     )
+    # Unquoted empty fields are NULL and quoted ones ("") are empty text, so the
+    # null marker on read is a value that never occurs in a field.
     raw = (
         spark.read.schema(flat).option("header", "true").option("escape", '"').option("timeZone", "UTC")
+        .option("multiLine", "true").option("nullValue", "\u0001").option("emptyValue", "")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(f"{out}/csv/{name}")
     )
     return raw.select(
