@@ -482,3 +482,31 @@ SELECT a.account_id,
 FROM dim_account a JOIN dim_customer c USING (customer_id) JOIN o USING (account_id)
 WHERE a.status <> 'cancelled' AND NOT (mob AND tv AND voice)
 """
+
+CHURN_PROPENSITY_SQL = f"""
+WITH f AS ({CHURN_FEATURES_SQL}),
+z AS (
+  SELECT f.account_id,
+         -1.9 + 0.55 * least(unpaid_ct, 3) + CASE WHEN avg_uptime < 99 THEN 1.1 ELSE 0.0 END
+         + CASE WHEN avg_csat <= 2.5 THEN 1.0 ELSE 0.0 END + CASE WHEN cancel_ct > 0 THEN 1.6 ELSE 0.0 END
+         + CASE WHEN tenure_months < 6 THEN 0.8 ELSE 0.0 END - CASE WHEN tenure_months > 48 THEN 0.6 ELSE 0.0 END
+         + CASE WHEN autopay = 0 THEN 0.4 ELSE 0.0 END
+         + CASE a.credit_class WHEN 'B' THEN 0.3 WHEN 'C' THEN 0.7 ELSE 0.0 END AS z
+  FROM f JOIN (SELECT account_id, credit_class FROM dim_account) a USING (account_id))
+SELECT account_id, CAST(z AS DOUBLE) AS z, 1 / (1 + exp(-CAST(z AS DOUBLE))) AS propensity FROM z
+"""
+
+OFFER_ELIGIBILITY_SQL = """
+WITH o AS (
+  SELECT account_id, bool_or(product_id = 'PROD_MOB') AS mob, bool_or(product_id = 'PROD_TV') AS tv,
+         bool_or(product_id = 'PROD_VOICE') AS voice
+  FROM fact_subscription GROUP BY account_id),
+m AS (
+  SELECT a.account_id, 1 AS k, 'PROD_MOB' AS product_id, 'PROMO_XSELL_1' AS promotion_id FROM dim_account a JOIN o USING (account_id) WHERE a.status <> 'cancelled' AND NOT mob
+  UNION ALL
+  SELECT a.account_id, 2, 'PROD_TV', 'PROMO_XSELL_2' FROM dim_account a JOIN o USING (account_id) WHERE a.status <> 'cancelled' AND NOT tv
+  UNION ALL
+  SELECT a.account_id, 3, 'PROD_VOICE', NULL FROM dim_account a JOIN o USING (account_id) WHERE a.status <> 'cancelled' AND NOT voice)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY k) AS INTEGER) AS priority, product_id, promotion_id
+FROM m
+"""

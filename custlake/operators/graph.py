@@ -200,3 +200,20 @@ SELECT c.customer_id,
   coalesce((SELECT count(*) FROM dim_account a WHERE a.customer_id = c.customer_id), 0) AS accounts
 FROM dim_customer c
 """
+
+NAMED_SEGMENTS_SQL = """
+SELECT 'first_bill' AS segment, account_id, customer_id FROM dim_account
+WHERE account_id IN (SELECT account_id FROM fact_invoice WHERE is_first_bill)
+UNION ALL
+SELECT 'new_customer', account_id, customer_id FROM dim_account WHERE DATE '2026-06-30' - open_date BETWEEN 0 AND 45
+UNION ALL
+SELECT 'past_due', account_id, customer_id FROM dim_account
+WHERE account_id IN (SELECT account_id FROM fact_invoice WHERE NOT paid AND due_date < DATE '2026-06-30')
+UNION ALL
+SELECT 'fiber_coverage', account_id, customer_id FROM dim_account
+WHERE customer_id IN (SELECT customer_id FROM dim_customer WHERE geo_id IN (
+  SELECT geo_id FROM dim_geography WHERE list_contains(list_transform(coverage, lambda x: x.technology), 'Fiber')))
+UNION ALL
+SELECT 'handoff', account_id, customer_id FROM dim_account
+WHERE customer_id IN (SELECT customer_id FROM fact_contact WHERE handoff_to_agent)
+"""
