@@ -305,3 +305,90 @@ LEFT JOIN (SELECT code, name FROM product_catalog WHERE kind = 'product') p ON p
 LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'plan') pl ON pl.code = s.plan_id
 LEFT JOIN (SELECT code, price FROM product_catalog WHERE kind = 'device') d ON d.code = s.device_id
 """
+
+
+def _profile_sql() -> str:
+    from custlake.operators.churn import CROSSSELL_SCORING_SQL, RULE_CHURN_SCORE_SQL
+    from custlake.operators.profile import (
+        LAST_CONTACT_SQL, LATEST_INVOICE_SQL, OPEN_BALANCE_SQL, OPEN_WORK_ORDERS_SQL,
+        RECENT_OUTAGE_GEOS_SQL, SUBSCRIPTION_SUMMARY_SQL,
+    )
+
+    return f"""
+SELECT c.customer_id, a.account_id, c.first_name, c.last_name, c.email, c.phone, c.segment, c.tenure_months,
+       a.status AS account_status, a.open_date, a.open_date >= DATE '2026-05-16' AS is_new_customer, a.autopay,
+       a.credit_class, g.city, g.state, g.region, g.zip,
+       coalesce(s.active_products, 0) AS active_products, coalesce(s.total_mrc, 0.0) AS total_mrc, s.product_list,
+       li.amount AS last_invoice_amount, li.due_date AS last_invoice_due, li.paid AS last_invoice_paid,
+       li.is_first_bill AS last_invoice_is_first_bill, coalesce(ob.open_balance, 0.0) AS open_balance,
+       coalesce(wo.open_work_orders, 0) AS open_work_orders, lc.last_contact_ts,
+       og.geo_id IS NOT NULL AS recent_outage_exposure,
+       r.churn_probability, r.risk_band, r.top_reason AS churn_top_reason,
+       x.recommended_product_id AS top_crosssell_product, x.recommended_promotion_id AS top_crosssell_promo,
+       x.score AS top_crosssell_score
+FROM dim_account a JOIN dim_customer c USING (customer_id)
+LEFT JOIN dim_geography g ON g.geo_id = c.geo_id
+LEFT JOIN ({SUBSCRIPTION_SUMMARY_SQL}) s ON s.account_id = a.account_id
+LEFT JOIN ({LATEST_INVOICE_SQL}) li ON li.account_id = a.account_id
+LEFT JOIN ({OPEN_BALANCE_SQL}) ob ON ob.account_id = a.account_id
+LEFT JOIN ({OPEN_WORK_ORDERS_SQL}) wo ON wo.account_id = a.account_id
+LEFT JOIN ({LAST_CONTACT_SQL}) lc ON lc.customer_id = c.customer_id
+LEFT JOIN ({RECENT_OUTAGE_GEOS_SQL}) og ON og.geo_id = c.geo_id
+LEFT JOIN ({RULE_CHURN_SCORE_SQL}) r ON r.account_id = a.account_id
+LEFT JOIN ({CROSSSELL_SCORING_SQL}) x ON x.account_id = a.account_id
+"""
+
+
+CUSTOMER_360_SQL = _profile_sql()
+
+UNPAID_FIRST_BILLS_SQL = f"""
+SELECT customer_id, account_id, first_name, last_name, is_new_customer, last_invoice_amount, last_invoice_due
+FROM ({CUSTOMER_360_SQL}) WHERE last_invoice_is_first_bill AND last_invoice_paid = false
+"""
+
+TOP_AT_RISK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY churn_probability DESC, account_id) AS INTEGER) AS rank,
+       customer_id, account_id, first_name, last_name, churn_probability, churn_top_reason
+FROM ({CUSTOMER_360_SQL}) WHERE account_status = 'active' AND risk_band = 'High'
+QUALIFY rank <= 10
+"""
+
+AT_RISK_WITH_OUTAGE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY churn_probability DESC, account_id) AS INTEGER) AS rank,
+       customer_id, account_id, churn_probability, churn_top_reason
+FROM ({CUSTOMER_360_SQL}) WHERE account_status = 'active' AND risk_band = 'High' AND recent_outage_exposure
+"""
+
+PROFILE_LOOKUP_SQL = f"""
+SELECT customer_id, account_id, first_name, last_name, churn_probability, risk_band, churn_top_reason AS top_reason
+FROM ({CUSTOMER_360_SQL}) WHERE customer_id IN (SELECT customer_id FROM dim_customer)
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY account_id) = 1
+"""
+
+USAGE_SERIES_SQL = """
+SELECT account_id,
+       list({'usage_date': usage_date, 'gb_used': gb_used} ORDER BY usage_date) AS data_series,
+       list({'usage_date': usage_date, 'minutes_used': minutes_used} ORDER BY usage_date) AS voice_series
+FROM (SELECT DISTINCT ON (account_id, usage_date) * FROM fact_account_daily) GROUP BY account_id
+"""
+
+def _with_crosssell(sql: str) -> str:
+    from custlake.operators.churn import CROSSSELL_SCORING_SQL
+
+    return sql.replace("{crosssell}", CROSSSELL_SCORING_SQL)
+
+
+CROSS_SELL_TARGETS_SQL = _with_crosssell("""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, account_id) AS INTEGER) AS rank, account_id, score,
+       recommended_promotion_id, rationale
+FROM ({crosssell}) WHERE recommended_product_id = 'PROD_MOB'
+""")
+
+HANDOFF_CROSS_SELL_SQL = _with_crosssell("""
+WITH h AS (SELECT customer_id, count(DISTINCT contact_id) AS handoffs FROM fact_contact
+           WHERE channel IN ('web', 'chat') AND handoff_to_agent AND customer_id IS NOT NULL GROUP BY customer_id)
+SELECT a.customer_id, a.account_id, h.handoffs, x.recommended_product_id, x.recommended_promotion_id, p.name AS promotion_name
+FROM dim_account a JOIN h USING (customer_id)
+LEFT JOIN ({crosssell}) x ON x.account_id = a.account_id
+LEFT JOIN (SELECT code, name FROM product_catalog WHERE kind = 'promotion') p ON p.code = x.recommended_promotion_id
+""")
