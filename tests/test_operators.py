@@ -279,7 +279,7 @@ def test_bm25_search_matches_brute_force(spark):
     docs[41] = "Wi-Fi router reset guide, router router"
     ddf = spark.createDataFrame([(i, t, "kb") for i, t in docs.items()], "id long, content string, source string").withColumn("title", F.lit(""))
     queries = spark.createDataFrame([("q1", "router the bill"), ("q2", "the"), ("q3", "nothing here"), ("q4", "CAFÉ number 3")], "query_id string, text string")
-    got = search.search(ddf.select("id", "title", "content", "source"), queries, 3, rare_fraction=0.1).collect()
+    got = search.search(ddf.select("id", "title", "content", "source"), queries, 3).collect()
     texts = {i: " " + t for i, t in docs.items()}
     for q, text in [("q1", "router the bill"), ("q2", "the"), ("q3", "nothing here"), ("q4", "CAFÉ number 3")]:
         want = brute_bm25(texts, text)[:3]
