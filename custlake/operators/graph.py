@@ -217,3 +217,40 @@ UNION ALL
 SELECT 'handoff', account_id, customer_id FROM dim_account
 WHERE customer_id IN (SELECT customer_id FROM fact_contact WHERE handoff_to_agent)
 """
+
+
+def traverse(edge_rows: DataFrame, path: list[str], start: DataFrame | None = None) -> DataFrame:
+    """Follow a list of named edge types, one equi-join per hop.
+
+    Each hop joins the previous hop's destination to the next edge type's
+    source.  The result has one column per entity on the path, named after
+    the entity types (``account``, ``work_order``, ...; repeated types get a
+    position suffix).  ``start`` optionally restricts the first entities (a
+    one-column DataFrame of ids).
+    """
+    if not path:
+        raise ValueError("empty path")
+    types = {name: (src, dst) for name, src, dst in EDGE_TYPES}
+    names: list[str] = []
+
+    def col_name(entity: str) -> str:
+        name = entity if entity not in names else f"{entity}_{len(names)}"
+        names.append(name)
+        return name
+
+    src, dst = types[path[0]]
+    first = edge_rows.filter(F.col("edge_type") == path[0])
+    a, b = col_name(src), col_name(dst)
+    result = first.select(F.col("src_id").alias(a), F.col("dst_id").alias(b))
+    if start is not None:
+        result = result.join(start.select(F.col(start.columns[0]).alias(a)), a, "left_semi")
+    last, at = b, dst
+    for hop in path[1:]:
+        src, dst = types[hop]
+        if src != at:
+            raise ValueError(f"edge {hop} starts at {src}, not at {at}")
+        nxt = col_name(dst)
+        step = edge_rows.filter(F.col("edge_type") == hop).select(F.col("src_id").alias(last), F.col("dst_id").alias(nxt))
+        result = result.join(step, last)
+        last, at = nxt, dst
+    return result.select(*names)

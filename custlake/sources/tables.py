@@ -50,3 +50,22 @@ class Lake:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+def read_csv_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
+    """Scan ``<root>/<name>.csv`` (a file or folder with a header row) with the declared schema.
+
+    Returns None when the file is absent, so callers treat a missing file as
+    no table; ``columns`` keeps a subset of the columns.
+    """
+    from custlake.sources.files import exists
+
+    path = f"{root.rstrip('/')}/{name}.csv"
+    if not exists(spark, path):
+        return None
+    schema = SCHEMAS[name]
+    flat = [f for f in schema.fields if f.dataType.typeName() not in ("array", "struct", "map")]
+    from pyspark.sql.types import StructType
+
+    df = spark.read.schema(StructType(flat)).option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+    return df.select(*columns) if columns else df

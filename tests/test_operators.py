@@ -309,3 +309,34 @@ def test_usage_summary_counts_missing_as_zero(spark):
     got = {r.account_id: r for r in lookups.usage_summary(daily, acc).collect()}
     assert (got["A1"].days, got["A1"].gb_total, got["A1"].gb_avg, got["A1"].minutes_total, got["A1"].minutes_peak) == (2, 1.5, 0.75, 10, 10)
     assert (got["A2"].days, got["A2"].gb_total, got["A2"].minutes_avg) == (0, 0.0, 0.0)
+
+
+def test_traverse_follows_named_edges(spark):
+    from custlake.operators.graph import edges, traverse
+
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    empty = lambda name: spark.createDataFrame([], SCHEMAS[name])
+    t = {name: empty(name) for name in SCHEMAS}
+    t["dim_account"] = df([("A1", "C1", "active", D(2026, 1, 1), True, False, "A", None, 0)], SCHEMAS["dim_account"])
+    t["fact_work_order"] = df(
+        [("W1", "A1", "Repair", D(2026, 6, 1), None, "open", "High", None, [("P1", "2026-06-02 10:00", "TBD", "scheduled", "T")]),
+         ("W2", "A2", "Install", D(2026, 6, 1), None, "open", "Low", None, [])],
+        SCHEMAS["fact_work_order"],
+    )
+    e = edges(t)
+    rows = traverse(e, ["owns", "has_work_order", "has_appointment"]).collect()
+    assert [tuple(r) for r in rows] == [("C1", "A1", "W1", "P1")]
+    assert traverse(e, ["has_work_order"], spark.createDataFrame([("A2",)], "id string")).collect() == [("A2", "W2")]
+
+
+def test_csv_table_reader_treats_missing_file_as_no_table(spark, tmp_path):
+    from custlake.sources.tables import read_csv_table
+
+    folder = str(tmp_path)
+    assert read_csv_table(spark, folder, "fact_offer") is None
+    rows = [("O1", "A1", "PROMO_RET_1", D(2026, 6, 1), "accepted", "web")]
+    spark.createDataFrame(rows, SCHEMAS["fact_offer"]).write.option("header", "true").csv(f"{folder}/fact_offer.csv")
+    got = read_csv_table(spark, folder, "fact_offer", ["offer_id", "presented_date"]).collect()
+    assert [tuple(r) for r in got] == [("O1", D(2026, 6, 1))]
