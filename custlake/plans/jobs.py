@@ -641,3 +641,18 @@ def approx_measures_by_region(spark: SparkSession, root: str) -> DataFrame:
 
     names = ["est_customers", "est_active_accounts", "est_high_risk_customers"]
     return measure(_semantic_model(Lake(spark, root)), names, by=["region"], total=True)
+
+
+# ------------------------------------------------------------------ receivables and web funnel
+
+def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Unpaid amounts per account by days past due on the business date."""
+    lake = Lake(spark, root)
+    return billing.invoice_aging(lake.fact_invoice, lake.dim_account, AS_OF)
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Daily web sessions, authenticated sessions and conversions."""
+    from custlake.operators import events
+
+    return events.session_funnel(events.web_sessions(Lake(spark, root).customer_events, 1800))

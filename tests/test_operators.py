@@ -340,3 +340,14 @@ def test_csv_table_reader_treats_missing_file_as_no_table(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["fact_offer"]).write.option("header", "true").csv(f"{folder}/fact_offer.csv")
     got = read_csv_table(spark, folder, "fact_offer", ["offer_id", "presented_date"]).collect()
     assert [tuple(r) for r in got] == [("O1", D(2026, 6, 1))]
+
+
+def test_session_funnel_reconciles_with_sessions(spark, sf001):
+    from custlake.plans import jobs
+
+    sessions = jobs.web_sessions(spark, sf001)
+    funnel = jobs.session_funnel(spark, sf001).collect()
+    assert sum(r.sessions for r in funnel) == sessions.count()
+    assert sum(r.page_views for r in funnel) == sessions.agg(F.sum("page_views")).first()[0]
+    for r in funnel:
+        assert r.converted_sessions <= r.authenticated_sessions <= r.sessions
