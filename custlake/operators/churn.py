@@ -18,7 +18,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from custlake.functions.time import AS_OF, as_date
@@ -417,10 +416,6 @@ def score_distribution(scores: DataFrame, recommendations: DataFrame) -> DataFra
     )
 
 
-SPLIT_SCHEMA = T.StructType(
-    [T.StructField("account_id", T.StringType()), T.StructField("churn_label", T.LongType()), T.StructField("split", T.StringType())]
-)
-
 
 # Reference SQL (DuckDB, tables as views under their names), business date 2026-06-30.
 CHURN_FEATURES_SQL = """

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from custlake.operators.events import ticket_states
 from custlake.operators.routing import route
-from custlake.sources.files import exists
 from custlake.sources.schemas import SCHEMAS
 from custlake.streaming.sinks import append_new, key_bucket
 
