@@ -21,3 +21,13 @@ def literal_map(df: DataFrame, key: str, value: str, limit: int = 10_000) -> Col
     if not pairs:
         return F.create_map().cast("map<string,string>")
     return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)])
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
+
+    Reference tables (catalog, service areas, recent outages) are small today;
+    the check keeps a join correct and distributed if one of them grows past
+    the limit, where it falls back to an ordinary shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

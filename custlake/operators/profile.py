@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlake.functions.lookup import literal_map
+from custlake.functions.lookup import bounded_broadcast, literal_map
 from custlake.functions.money import cents, money, money_sum
 from custlake.functions.ranking import first_per_group
 from custlake.functions.time import AS_OF, as_date, lookback_cutoff
@@ -33,7 +33,7 @@ def price_subscriptions(subs: DataFrame, catalog: DataFrame) -> DataFrame:
     devices = catalog_of(catalog, "device").select(
         F.col("code").alias("device_id"), F.col("price").alias("_device_price")
     )
-    priced = subs.join(F.broadcast(plans), "plan_id", "left").join(F.broadcast(devices), "device_id", "left")
+    priced = subs.join(bounded_broadcast(plans), "plan_id", "left").join(bounded_broadcast(devices), "device_id", "left")
     mrc = cents("_plan_price") + F.coalesce(cents("_device_price"), F.lit(0).cast("decimal(18,2)"))
     return priced.withColumn("mrc", money(mrc)).withColumn("active", F.col("end_date").isNull()).drop(
         "_plan_price", "_device_price"
@@ -177,8 +177,8 @@ def customer_360(
         F.col("score").alias("top_crosssell_score"),
     )
     joined = (
-        base.join(F.broadcast(geo), "geo_id", "left")
-        .join(F.broadcast(exposure), "geo_id", "left")
+        base.join(bounded_broadcast(geo), "geo_id", "left")
+        .join(bounded_broadcast(exposure), "geo_id", "left")
         .join(contacts_last, "customer_id", "left")
         .join(summary, "account_id", "left")
         .join(inv, "account_id", "left")
