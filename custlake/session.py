@@ -13,16 +13,34 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings a session should carry for these jobs; UTC keeps date cut-offs
-# and window alignment identical on every executor.
+# and window alignment identical on every executor.  Scans split files into
+# 256 MB tasks and adaptive execution sizes shuffle partitions to about 256 MB,
+# splitting skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+def configure(builder: SparkSession.Builder, shuffle_bytes: int | None = None) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder.
+
+    With ``shuffle_bytes`` (the largest shuffle a job is expected to write)
+    the initial shuffle partition count is set to one per 128 MB, so adaptive
+    execution starts fine-grained and coalesces towards 256 MB partitions.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_bytes:
+        builder = builder.config("spark.sql.shuffle.partitions", str(max(1, shuffle_bytes // (128 << 20))))
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by the session (``spark.checkpoint.dir``)."""
     path = spark.conf.get("spark.checkpoint.dir", None)
