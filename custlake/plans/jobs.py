@@ -656,3 +656,11 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
     from custlake.operators import events
 
     return events.session_funnel(events.web_sessions(Lake(spark, root).customer_events, 1800))
+
+
+def message_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact message with its customer's profile as JSON text."""
+    from custlake.operators import routing
+
+    lake = Lake(spark, root)
+    return routing.message_context(_messages(lake), _profiles(lake))

@@ -351,3 +351,16 @@ def test_session_funnel_reconciles_with_sessions(spark, sf001):
     assert sum(r.page_views for r in funnel) == sessions.agg(F.sum("page_views")).first()[0]
     for r in funnel:
         assert r.converted_sessions <= r.authenticated_sessions <= r.sessions
+
+
+def test_message_context_carries_the_first_profile_as_json(spark):
+    import json
+
+    prof = spark.createDataFrame(
+        [("C1", "A2", "High"), ("C1", "A1", "Low")], "customer_id string, account_id string, risk_band string"
+    )
+    # Made-up customer messages for the test.
+    msgs = spark.createDataFrame([("K1", "C1", "hi"), ("K2", None, "anon")], "contact_id string, customer_id string, message string")
+    got = {r.contact_id: r.profile_json for r in routing.message_context(msgs, prof).collect()}
+    assert json.loads(got["K1"]) == {"customer_id": "C1", "account_id": "A1", "risk_band": "Low"}
+    assert got["K2"] is None
