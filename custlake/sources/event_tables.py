@@ -13,13 +13,13 @@ from custlake.operators.facts import distinct_events
 
 
 def outage_event_rows(events: DataFrame) -> DataFrame:
-    return distinct_events(events).filter(F.col("event_type") == "outage").select(
+    return distinct_events(events.filter(F.col("event_type") == "outage")).select(
         "event_id", "customer_id", "event_time", "ingest_time", "outage.*"
     )
 
 
 def page_view_rows(events: DataFrame) -> DataFrame:
-    return distinct_events(events).filter(F.col("event_type") == "web").select(
+    return distinct_events(events.filter(F.col("event_type") == "web")).select(
         "event_id", "customer_id", "event_time", "ingest_time", "web.*"
     )
 
