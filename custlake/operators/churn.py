@@ -505,3 +505,9 @@ m AS (
 SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY k) AS INTEGER) AS priority, product_id, promotion_id
 FROM m
 """
+
+SCORE_DISTRIBUTION_SQL = f"""
+SELECT 'risk_band' AS dimension, risk_band AS value, count(*) AS rows FROM ({RULE_CHURN_SCORE_SQL}) GROUP BY risk_band
+UNION ALL
+SELECT 'recommended_product', recommended_product_id, count(*) FROM ({CROSSSELL_SCORING_SQL}) GROUP BY recommended_product_id
+"""

@@ -393,3 +393,41 @@ FROM dim_account a JOIN h USING (customer_id)
 LEFT JOIN ({crosssell}) x ON x.account_id = a.account_id
 LEFT JOIN (SELECT code, name FROM product_catalog WHERE kind = 'promotion') p ON p.code = x.recommended_promotion_id
 """)
+
+ACCOUNT_SIGNALS_SQL = f"""
+WITH p AS ({CUSTOMER_360_SQL}),
+s AS (
+  SELECT account_id, last_invoice_paid,
+         list_filter([CASE WHEN last_invoice_is_first_bill AND NOT coalesce(last_invoice_paid, false) THEN 'unpaid_first_bill' END,
+                      CASE WHEN lower(risk_band) = 'high' THEN 'high_churn_risk' END,
+                      CASE WHEN recent_outage_exposure THEN 'recent_outage' END,
+                      CASE WHEN top_crosssell_product IS NOT NULL THEN 'cross_sell' END], lambda x: x IS NOT NULL) AS sig
+  FROM p)
+SELECT account_id, CASE WHEN len(sig) = 0 THEN ['good_standing'] ELSE sig END AS signals,
+       CASE WHEN last_invoice_paid THEN 'current' ELSE 'payment due' END AS balance_label,
+       CASE WHEN last_invoice_paid THEN 'paid' ELSE 'unpaid' END AS invoice_label
+FROM s
+"""
+
+PROFILE_PRODUCT_NAMES_SQL = f"""
+WITH p AS ({CUSTOMER_360_SQL}),
+n AS (SELECT code, name FROM product_catalog WHERE kind = 'product'),
+parts AS (
+  SELECT account_id, i, trim(x) AS code
+  FROM (SELECT account_id, unnest(string_split(product_list, ',')) AS x, generate_subscripts(string_split(product_list, ','), 1) AS i FROM p)
+  WHERE trim(x) <> ''),
+named AS (
+  SELECT account_id, string_agg(coalesce(n.name, parts.code), ', ' ORDER BY i) AS product_names
+  FROM parts LEFT JOIN n USING (code) GROUP BY account_id)
+SELECT p.account_id,
+       CASE WHEN p.product_list IS NULL THEN NULL ELSE coalesce(named.product_names, '') END AS product_names,
+       coalesce(t.name, p.top_crosssell_product) AS top_crosssell_product_name
+FROM p LEFT JOIN named USING (account_id) LEFT JOIN n t ON t.code = p.top_crosssell_product
+"""
+
+CUSTOMER_SEARCH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id, account_id) AS INTEGER) AS rank,
+       customer_id, account_id, first_name, last_name, segment, account_status, risk_band
+FROM ({CUSTOMER_360_SQL})
+QUALIFY rank <= 10
+"""
