@@ -255,3 +255,22 @@ def traverse(edge_rows: DataFrame, path: list[str], start: DataFrame | None = No
         result = result.join(step, last)
         last, at = nxt, dst
     return result.select(*names)
+
+ENTITY_GRAPH_SQL = """
+SELECT DISTINCT edge_type, src_type, src_id, dst_type, dst_id FROM (
+  SELECT 'located_in' AS edge_type, 'customer' AS src_type, customer_id AS src_id, 'geography' AS dst_type, geo_id AS dst_id FROM dim_customer
+  UNION ALL SELECT 'owns', 'customer', customer_id, 'account', account_id FROM dim_account
+  UNION ALL SELECT 'has_subscription', 'account', account_id, 'subscription', subscription_id FROM fact_subscription
+  UNION ALL SELECT 'of_product', 'subscription', subscription_id, 'product', product_id FROM fact_subscription
+  UNION ALL SELECT 'on_plan', 'subscription', subscription_id, 'plan', plan_id FROM fact_subscription
+  UNION ALL SELECT 'billed', 'account', account_id, 'invoice', invoice_id FROM fact_invoice
+  UNION ALL SELECT 'has_work_order', 'account', account_id, 'work_order', work_order_id FROM fact_work_order
+  UNION ALL SELECT 'has_appointment', 'work_order', work_order_id, 'appointment', unnest(appointments).appointment_id FROM fact_work_order
+  UNION ALL SELECT 'made_contact', 'customer', customer_id, 'contact', contact_id FROM fact_contact
+  UNION ALL SELECT 'has_coverage', 'geography', geo_id, 'coverage', unnest(coverage).coverage_id FROM dim_geography
+  UNION ALL SELECT 'had_outage', 'geography', geo_id, 'outage', outage_id FROM fact_outage
+  UNION ALL SELECT 'received_offer', 'account', account_id, 'offer', offer_id FROM fact_offer
+  UNION ALL SELECT 'of_promotion', 'offer', offer_id, 'promotion', promotion_id FROM fact_offer
+  UNION ALL SELECT 'reported', 'customer', customer_id, 'outage_event', outage.outage_event_id FROM customer_events)
+WHERE src_id IS NOT NULL AND dst_id IS NOT NULL
+"""

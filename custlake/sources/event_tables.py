@@ -29,3 +29,14 @@ def load_event_tables(spark: SparkSession, events: DataFrame, outage_path: str,
     outage_event_rows(events).write.mode("overwrite").parquet(outage_path)
     page_view_rows(events).write.mode("overwrite").parquet(web_path)
     return spark.read.parquet(outage_path)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+OUTAGE_EVENT_TABLE_SQL = """
+SELECT DISTINCT ON (event_id) event_id, customer_id, event_time, ingest_time,
+       outage.outage_event_id AS outage_event_id, outage.geo_id AS geo_id, outage.outage_type AS outage_type,
+       outage.severity AS severity, outage.status AS status, outage.affected_service AS affected_service,
+       outage.duration_minutes AS duration_minutes, outage.restored_time AS restored_time,
+       outage.reported_by_customer AS reported_by_customer
+FROM customer_events WHERE event_type = 'outage'
+"""
