@@ -431,3 +431,22 @@ SELECT CAST(row_number() OVER (ORDER BY customer_id, account_id) AS INTEGER) AS
 FROM ({CUSTOMER_360_SQL})
 QUALIFY rank <= 10
 """
+
+ACCOUNT_DETAIL_SQL = f"""
+WITH p AS ({CUSTOMER_360_SQL}),
+inv AS (SELECT account_id,
+               list({{'invoice_id': invoice_id, 'period_start': period_start, 'period_end': period_end, 'amount': amount,
+                     'paid': paid, 'is_first_bill': is_first_bill}} ORDER BY period_end DESC, invoice_id DESC) AS invoices
+        FROM (SELECT * FROM fact_invoice QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY period_end DESC, invoice_id DESC) <= 12)
+        GROUP BY account_id),
+wo AS (SELECT account_id,
+              list({{'work_order_id': work_order_id, 'type': type, 'opened_date': opened_date, 'status': status, 'priority': priority}}
+                   ORDER BY opened_date DESC, work_order_id DESC) AS work_orders
+       FROM (SELECT * FROM fact_work_order QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY opened_date DESC, work_order_id DESC) <= 20)
+       GROUP BY account_id),
+u AS (SELECT account_id, list({{'usage_date': usage_date, 'gb_used': gb_used, 'minutes_used': minutes_used}} ORDER BY usage_date) AS usage
+      FROM (SELECT DISTINCT ON (account_id, usage_date) * FROM fact_account_daily) GROUP BY account_id)
+SELECT p.account_id, p.customer_id, coalesce(inv.invoices, []) AS invoices, coalesce(wo.work_orders, []) AS work_orders,
+       coalesce(u.usage, []) AS usage, p.churn_probability, p.risk_band
+FROM p LEFT JOIN inv USING (account_id) LEFT JOIN wo USING (account_id) LEFT JOIN u USING (account_id)
+"""
