@@ -66,6 +66,57 @@ def publish(df: DataFrame, spark: SparkSession, root: str, name: str) -> DataFra
     return spark.read.parquet(path)
 
 
+# Landing tables the profile is built from.
+PROFILE_INPUTS = [
+    "dim_customer", "dim_account", "dim_geography", "product_catalog", "fact_subscription", "fact_invoice",
+    "fact_work_order", "fact_contact", "fact_outage", "fact_account_daily",
+]
+
+
+def _profile_fingerprint(spark: SparkSession, root: str) -> str:
+    """Digest of the profile's input files and of the code that builds it."""
+    import hashlib
+    import inspect
+
+    from custlake.functions import lookup, money, ranking, time
+    from custlake.operators import facts
+
+    from custlake.sources.files import fingerprint
+
+    code = hashlib.sha256()
+    for module in (profile, churn, facts, lookup, money, ranking, time):
+        code.update(inspect.getsource(module).encode())
+    code.update(inspect.getsource(_profiles).encode())
+    data = fingerprint(spark, [f"{root.rstrip('/')}/{t}.parquet" for t in PROFILE_INPUTS])
+    return f"{code.hexdigest()}:{data}"
+
+
+def _publish_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the profile, recording what it was built from."""
+    stamp = _profile_fingerprint(spark, root)
+    table = publish(_profiles(Lake(spark, root)), spark, root, "customer_360")
+    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").json(
+        work_dir(spark, "gold", source_tag(root), "customer_360_stamp")
+    )
+    return table
+
+
+def current_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The published profile when it was built from the same input files by the same code, else a fresh build.
+
+    Queries that read the profile share one build per data version instead
+    of rebuilding it each time.
+    """
+    from custlake.sources.files import exists
+
+    stamp_path = work_dir(spark, "gold", source_tag(root), "customer_360_stamp")
+    if exists(spark, f"{stamp_path}/_SUCCESS"):
+        saved = spark.read.json(stamp_path).first()
+        if saved is not None and saved["stamp"] == _profile_fingerprint(spark, root):
+            return spark.read.parquet(work_dir(spark, "gold", source_tag(root), "customer_360"))
+    return _publish_profiles(spark, root)
+
+
 # ------------------------------------------------------------------ profile
 
 def subscription_pricing(spark: SparkSession, root: str) -> DataFrame:
@@ -105,18 +156,18 @@ def recent_outage_geos(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the one-row-per-account profile."""
-    return publish(_profiles(Lake(spark, root)), spark, root, "customer_360")
+    return _publish_profiles(spark, root)
 
 
 def profile_product_names(spark: SparkSession, root: str) -> DataFrame:
     """Profile product codes replaced by catalog names."""
     lake = Lake(spark, root)
-    return profile.with_product_names(_profiles(lake), lake.product_catalog)
+    return profile.with_product_names(current_profiles(spark, root), lake.product_catalog)
 
 
 def account_signals(spark: SparkSession, root: str) -> DataFrame:
     """Console alerts and labels per profile."""
-    return profile.account_signals(_profiles(Lake(spark, root)))
+    return profile.account_signals(current_profiles(spark, root))
 
 
 # ------------------------------------------------------------------ churn and cross-sell
@@ -277,13 +328,13 @@ def offer_pool(spark: SparkSession, root: str) -> DataFrame:
 def retention_offers(spark: SparkSession, root: str) -> DataFrame:
     """Retention and service offers triggered per profile."""
     lake = Lake(spark, root)
-    return service.retention_offers(_profiles(lake), lake.fact_contact, lake.product_catalog)
+    return service.retention_offers(current_profiles(spark, root), lake.fact_contact, lake.product_catalog)
 
 
 def promotion_value(spark: SparkSession, root: str) -> DataFrame:
     """Monthly value and eligibility of every recommended or triggered promotion."""
     lake = Lake(spark, root)
-    retention = service.retention_offers(_profiles(lake), lake.fact_contact, lake.product_catalog)
+    retention = service.retention_offers(current_profiles(spark, root), lake.fact_contact, lake.product_catalog)
     return service.promotion_value(_crosssell(lake), retention, _summary(lake), lake.fact_subscription, lake.product_catalog)
 
 
@@ -297,13 +348,13 @@ def serviceable_plans(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_search(spark: SparkSession, root: str, query: str = "", limit: int = 10) -> DataFrame:
     """First profiles matching a search text (the empty text matches all)."""
-    return lookups.search_customers(_profiles(Lake(spark, root)), query, limit)
+    return lookups.search_customers(current_profiles(spark, root), query, limit)
 
 
 def profile_lookup(spark: SparkSession, root: str) -> DataFrame:
     """First account and churn record of every customer in the customer table."""
     lake = Lake(spark, root)
-    return lookups.profile_lookup(_profiles(lake), lake.dim_customer.select("customer_id"))
+    return lookups.profile_lookup(current_profiles(spark, root), lake.dim_customer.select("customer_id"))
 
 
 def invoice_history(spark: SparkSession, root: str) -> DataFrame:
@@ -329,7 +380,7 @@ def usage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def unpaid_first_bills(spark: SparkSession, root: str) -> DataFrame:
     """Profiles whose latest invoice is an unpaid first bill."""
-    return lookups.unpaid_first_bills(_profiles(Lake(spark, root)))
+    return lookups.unpaid_first_bills(current_profiles(spark, root))
 
 
 def cross_sell_targets(spark: SparkSession, root: str, product: str = "PROD_MOB") -> DataFrame:
@@ -345,12 +396,12 @@ def owned_products(spark: SparkSession, root: str) -> DataFrame:
 
 def at_risk_with_outage(spark: SparkSession, root: str) -> DataFrame:
     """Active high-risk customers exposed to a recent outage."""
-    return lookups.at_risk_with_outage(_profiles(Lake(spark, root)))
+    return lookups.at_risk_with_outage(current_profiles(spark, root))
 
 
 def top_at_risk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k active high-risk customers most likely to churn."""
-    return lookups.top_at_risk(_profiles(Lake(spark, root)), k)
+    return lookups.top_at_risk(current_profiles(spark, root), k)
 
 
 def service_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +424,7 @@ def area_outages(spark: SparkSession, root: str) -> DataFrame:
 def account_detail(spark: SparkSession, root: str) -> DataFrame:
     """One nested account record per profile."""
     lake = Lake(spark, root)
-    return lookups.account_detail(_profiles(lake), lake.fact_invoice, lake.fact_work_order, lake.fact_account_daily)
+    return lookups.account_detail(current_profiles(spark, root), lake.fact_invoice, lake.fact_work_order, lake.fact_account_daily)
 
 
 
@@ -490,14 +541,14 @@ def message_routing(spark: SparkSession, root: str) -> DataFrame:
     from custlake.operators import routing
 
     lake = Lake(spark, root)
-    return routing.route(_messages(lake), routing.routing_profiles(_profiles(lake)))
+    return routing.route(_messages(lake), routing.routing_profiles(current_profiles(spark, root)))
 
 
 def account_brief(spark: SparkSession, root: str) -> DataFrame:
     """Templated agent brief per profile."""
     from custlake.operators import routing
 
-    return routing.account_brief(_profiles(Lake(spark, root)))
+    return routing.account_brief(current_profiles(spark, root))
 
 
 def _knowledge_table(spark: SparkSession, root: str) -> str:
@@ -663,4 +714,4 @@ def message_context(spark: SparkSession, root: str) -> DataFrame:
     from custlake.operators import routing
 
     lake = Lake(spark, root)
-    return routing.message_context(_messages(lake), _profiles(lake))
+    return routing.message_context(_messages(lake), current_profiles(spark, root))

@@ -22,3 +22,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times, from a listing only."""
+    import hashlib
+
+    digest = hashlib.sha256()
+    for root in paths:
+        fs, path = _fs(spark, root)
+        if not fs.exists(path):
+            digest.update(f"{root}:missing;".encode())
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()

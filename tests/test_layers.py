@@ -73,3 +73,23 @@ def test_event_tables_and_knowledge_reload_idempotently(spark, odd):
     k1 = fingerprint(load_knowledge(spark, lake.documents, table))
     k2 = fingerprint(load_knowledge(spark, lake.documents, table))
     assert k1 == k2 and sum(c for _, c in k1) == lake.documents.count()
+
+
+def test_published_profile_is_reused_only_for_unchanged_inputs(spark):
+    from custlake.plans import jobs
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in jobs.PROFILE_INPUTS:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
+    first = jobs.current_profiles(spark, landing)
+    n = first.count()
+    again = jobs.current_profiles(spark, landing)
+    assert again.inputFiles() == first.inputFiles() and again.count() == n
+    dropped = spark.read.parquet(f"{source}/dim_account.parquet").orderBy("account_id").first().account_id
+    spark.read.parquet(f"{source}/dim_account.parquet").filter(F.col("account_id") != dropped).write.mode("overwrite").parquet(
+        f"{landing}/dim_account.parquet"
+    )
+    rebuilt = jobs.current_profiles(spark, landing)
+    assert rebuilt.count() == n - 1
+    assert rebuilt.filter(F.col("account_id") == dropped).count() == 0
