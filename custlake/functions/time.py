@@ -40,3 +40,9 @@ def parse_utc_minutes(col: Column | str) -> Column:
 def plus_seconds(ts: Column, seconds: Column) -> Column:
     """A timestamp moved by a (possibly fractional) number of seconds, rounded to whole seconds."""
     return F.timestamp_micros(F.unix_micros(ts) + F.round(seconds).cast("long") * F.lit(1_000_000))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from custlake.operators.events import ticket_states
+from custlake.functions.time import utc_date
 from custlake.operators.routing import route
 from custlake.sources.schemas import SCHEMAS
 from custlake.streaming.sinks import append_new, key_bucket
@@ -40,7 +41,7 @@ def _start(df: DataFrame, fn, checkpoint: str, name: str, trigger_once: bool = T
 # ------------------------------------------------------------------ event ingest
 
 def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("event_time"))
+    return df.withColumn("event_date", utc_date("event_time"))
 
 
 def ingest_events(feed: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -82,7 +83,7 @@ def windowed_event_counts(feed: DataFrame, store: str, counts: str, checkpoint:
             return
         append_new(dated, store, "event_id", "event_date")
         touched = spark.read.parquet(store).filter(F.col("event_date").isin(days))
-        fresh = hourly_counts(touched).withColumn("window_date", F.to_date("window_start"))
+        fresh = hourly_counts(touched).withColumn("window_date", utc_date("window_start"))
         (
             fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("window_date").parquet(counts)
