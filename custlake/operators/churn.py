@@ -145,20 +145,27 @@ def rule_churn_score(features: DataFrame, as_of: dt.date | str = AS_OF) -> DataF
 
 
 def churn_propensity(features: DataFrame) -> DataFrame:
-    """Fixed-coefficient logistic churn probability, without any random draw."""
+    """Fixed-coefficient logistic churn probability, without any random draw.
+
+    The coefficients have two decimals, so z is summed in integer hundredths
+    and divided once: accounts whose coefficients add up to the same z get the
+    same score exactly, which keeps ties intact for ranking and AUC.
+    """
     f = features
-    z = (
-        F.lit(-1.9)
-        + F.lit(0.55) * F.least(f.unpaid_ct, F.lit(3))
-        + F.when(f.avg_uptime < 99, 1.1).otherwise(0.0)
-        + F.when(f.avg_csat <= 2.5, 1.0).otherwise(0.0)
-        + F.when(f.cancel_ct > 0, 1.6).otherwise(0.0)
-        + F.when(f.tenure_months < 6, 0.8).otherwise(0.0)
-        - F.when(f.tenure_months > 48, 0.6).otherwise(0.0)
-        + F.when(f.autopay == 0, 0.4).otherwise(0.0)
-        + F.when(f.credit_class == "B", 0.3).when(f.credit_class == "C", 0.7).otherwise(0.0)
+    z_hundredths = (
+        F.lit(-190)
+        + F.least(f.unpaid_ct, F.lit(3)) * 55
+        + F.when(f.avg_uptime < 99, 110).otherwise(0)
+        + F.when(f.avg_csat <= 2.5, 100).otherwise(0)
+        + F.when(f.cancel_ct > 0, 160).otherwise(0)
+        + F.when(f.tenure_months < 6, 80).otherwise(0)
+        - F.when(f.tenure_months > 48, 60).otherwise(0)
+        + F.when(f.autopay == 0, 40).otherwise(0)
+        + F.when(f.credit_class == "B", 30).when(f.credit_class == "C", 70).otherwise(0)
+    )
+    return f.select("account_id", (z_hundredths / F.lit(100.0)).alias("z")).withColumn(
+        "propensity", 1.0 / (1.0 + F.exp(-F.col("z")))
     )
-    return f.select("account_id", z.alias("z")).withColumn("propensity", 1.0 / (1.0 + F.exp(-F.col("z"))))
 
 
 def _ownership(accounts: DataFrame, customers: DataFrame, subs: DataFrame) -> DataFrame:
@@ -511,3 +518,16 @@ SELECT 'risk_band' AS dimension, risk_band AS value, count(*) AS rows FROM ({RUL
 UNION ALL
 SELECT 'recommended_product', recommended_product_id, count(*) FROM ({CROSSSELL_SCORING_SQL}) GROUP BY recommended_product_id
 """
+
+CHURN_AUC_SQL = f"""
+WITH s AS (SELECT p.propensity AS score, f.churn_label AS y
+           FROM ({CHURN_PROPENSITY_SQL}) p JOIN ({CHURN_FEATURES_SQL}) f USING (account_id)),
+pos AS (SELECT score FROM s WHERE y = 1), neg AS (SELECT score FROM s WHERE y = 0),
+n AS (SELECT (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives)
+SELECT positives, negatives,
+       CASE WHEN positives + negatives = 0 THEN NULL ELSE CAST(positives AS DOUBLE) / (positives + negatives) END AS base_rate,
+       CASE WHEN positives = 0 OR negatives = 0 THEN NULL ELSE
+         (SELECT sum(CASE WHEN pos.score > neg.score THEN 1.0 WHEN pos.score = neg.score THEN 0.5 ELSE 0.0 END)
+          FROM pos, neg) / (CAST(positives AS DOUBLE) * negatives) END AS auc
+FROM n
+"""

@@ -208,3 +208,27 @@ def routed_messages(contacts: DataFrame, signals: DataFrame, table: str, checkpo
         append_new(routed, table, "contact_id", "bucket")
 
     return _start(contacts, batch, checkpoint, "message_routing", trigger_once)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the final state of each stream.
+EVENT_INGEST_SQL = "SELECT DISTINCT ON (event_id) * FROM customer_events"
+
+HOURLY_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, event_type,
+       count(DISTINCT event_id) AS events, count(DISTINCT customer_id) AS customers
+FROM customer_events GROUP BY ALL
+"""
+
+TICKET_STATE_SQL = """
+WITH u AS (SELECT DISTINCT ON (event_id) event_id, customer_id, event_time, outage.* FROM customer_events
+           WHERE event_type = 'outage'),
+r AS (SELECT *, CASE status WHEN 'Detected' THEN 0 WHEN 'Investigating' THEN 1 WHEN 'Restoring' THEN 2
+                            WHEN 'Resolved' THEN 3 ELSE -1 END AS rk FROM u)
+SELECT outage_event_id, first(customer_id ORDER BY event_id) FILTER (WHERE customer_id IS NOT NULL) AS customer_id,
+       first(geo_id ORDER BY event_id) FILTER (WHERE geo_id IS NOT NULL) AS geo_id,
+       arg_max_null(status, (event_time, rk, event_id)) AS status, min(event_time) AS first_seen, max(event_time) AS last_update,
+       count(DISTINCT event_id) AS updates, arg_max_null(status, (event_time, rk, event_id)) = 'Resolved' AS resolved,
+       arg_max_null(duration_minutes, (event_time, event_id)) FILTER (WHERE status = 'Resolved') AS duration_minutes,
+       arg_max_null(restored_time, (event_time, event_id)) FILTER (WHERE status = 'Resolved') AS restored_time
+FROM r GROUP BY outage_event_id
+"""
