@@ -364,3 +364,16 @@ def test_message_context_carries_the_first_profile_as_json(spark):
     got = {r.contact_id: r.profile_json for r in routing.message_context(msgs, prof).collect()}
     assert json.loads(got["K1"]) == {"customer_id": "C1", "account_id": "A1", "risk_band": "Low"}
     assert got["K2"] is None
+
+
+def test_bm25_search_limited_to_one_source(spark):
+    docs = {i: (f"router bill {'outage ' * (i % 3)} note {i}", "kb" if i % 2 else "web") for i in range(1, 21)}
+    ddf = spark.createDataFrame([(i, t, s) for i, (t, s) in docs.items()], "id long, content string, source string").withColumn("title", F.lit(""))
+    queries = spark.createDataFrame([("q1", "outage router")], "query_id string, text string")
+    got = search.search(ddf.select("id", "title", "content", "source"), queries, 3, source="kb").collect()
+    kb = {i: " " + t for i, (t, s) in docs.items() if s == "kb"}
+    want = brute_bm25(kb, "outage router")[:3]
+    mine = sorted(got, key=lambda r: r.rank)
+    assert [r.doc_id for r in mine] == [d for d, _ in want]
+    assert all(docs[r.doc_id][1] == "kb" for r in mine)
+    assert all(math.isclose(r.score, s) for r, (_, s) in zip(mine, want))
