@@ -377,3 +377,19 @@ def test_bm25_search_limited_to_one_source(spark):
     assert [r.doc_id for r in mine] == [d for d, _ in want]
     assert all(docs[r.doc_id][1] == "kb" for r in mine)
     assert all(math.isclose(r.score, s) for r, (_, s) in zip(mine, want))
+
+
+def test_invoice_aging_bucket_edges(spark):
+    due = lambda days_late: dt.date(2026, 6, 30) - dt.timedelta(days=days_late)
+    inv = spark.createDataFrame(
+        [("A1", due(0), 10.0, False), ("A1", due(1), 1.1, False), ("A1", due(30), 2.2, False), ("A1", due(31), 3.3, False),
+         ("A1", due(90), 4.4, False), ("A1", due(91), 5.5, False), ("A1", due(-5), 6.6, False), ("A1", due(200), 99.0, True),
+         ("A9", due(3), 7.0, False)],
+        "account_id string, due_date date, amount double, paid boolean",
+    )
+    acc = spark.createDataFrame([("A1", "suspended")], "account_id string, status string")
+    got = {r.account_id: r for r in billing.invoice_aging(inv, acc, "2026-06-30").collect()}
+    a = got["A1"]
+    assert (a.not_due, a.days_1_30, a.days_31_60, a.days_61_90, a.days_over_90) == (16.6, 3.3, 3.3, 4.4, 5.5)
+    assert a.total_unpaid == 33.1 and a.account_status == "suspended"
+    assert got["A9"].account_status is None and got["A9"].days_1_30 == 7.0
