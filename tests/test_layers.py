@@ -93,3 +93,20 @@ def test_published_profile_is_reused_only_for_unchanged_inputs(spark):
     rebuilt = jobs.current_profiles(spark, landing)
     assert rebuilt.count() == n - 1
     assert rebuilt.filter(F.col("account_id") == dropped).count() == 0
+
+
+def test_entity_graph_vertices_cover_edges_and_entities(spark, odd):
+    from custlake.plans import jobs
+    from custlake.session import source_tag, work_dir
+
+    edges = jobs.entity_graph(spark, odd)
+    vertices = spark.read.parquet(work_dir(spark, "graph", source_tag(odd), "vertices"))
+    assert vertices.count() == vertices.select("type", "id").distinct().count()
+    ends = edges.select(F.col("src_type").alias("type"), F.col("src_id").alias("id")).unionByName(
+        edges.select(F.col("dst_type").alias("type"), F.col("dst_id").alias("id"))
+    )
+    assert ends.join(vertices, ["type", "id"], "left_anti").count() == 0
+    customers = Lake(spark, odd).dim_customer.select(F.lit("customer").alias("type"), F.col("customer_id").alias("id"))
+    assert customers.join(vertices, ["type", "id"], "left_anti").count() == 0
+    assert edges.count() == edges.select("edge_type", "src_id", "dst_id").distinct().count()
+    assert edges.filter(F.col("src_id").isNull() | F.col("dst_id").isNull()).count() == 0
