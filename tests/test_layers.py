@@ -110,3 +110,14 @@ def test_entity_graph_vertices_cover_edges_and_entities(spark, odd):
     assert customers.join(vertices, ["type", "id"], "left_anti").count() == 0
     assert edges.count() == edges.select("edge_type", "src_id", "dst_id").distinct().count()
     assert edges.filter(F.col("src_id").isNull() | F.col("dst_id").isNull()).count() == 0
+
+
+def test_profile_publish_replaces_and_keeps_one_row_per_account(spark, odd):
+    from custlake.plans import jobs
+
+    lake = Lake(spark, odd)
+    known = lake.dim_account.join(lake.dim_customer.select("customer_id"), "customer_id", "left_semi")
+    first = jobs.customer_360_build(spark, odd).count()
+    second = jobs.customer_360_build(spark, odd)
+    assert second.count() == first == known.count()
+    assert second.select("account_id").distinct().count() == known.select("account_id").distinct().count()
