@@ -11,8 +11,10 @@ windows and one batch of texts.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +33,38 @@ class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space, with the ids of each word kept."""
 
     def __init__(self, model: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        # The same without the steps that leave a lower-case word of letters as it is.
+        self.plain = Tokenizer.from_str(model)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, texts: list[str], plain: bool = False) -> list[bytes]:
+        found = (self.plain if plain else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words.
+
+        Full stops and commas after letters are tokens of their own and case is
+        ignored, so one call covers all the ways in which a word is written.
+        """
+        letters, rest = {}, []
+        for word in words:
+            stem = word.rstrip(".,")
+            low = stem.lower()
+            if low.isalpha() and stem.isalpha() and "Σ" not in stem and is_normalized("NFC", stem):
+                letters[word] = low, word[len(stem) :]
+            else:
+                rest.append(word)
+        self.known.update(zip(rest, self._encode(rest)))
+        stems, ends = ({x[k] for x in letters.values()} for k in (0, 1))
+        ids = dict(zip(stems, self._encode(list(stems), plain=True))) | dict(zip(ends, self._encode(list(ends))))
+        self.known.update((word, ids[stem] + ids[end]) for word, (stem, end) in letters.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -47,14 +72,7 @@ class WordTokenizer:
             self.known = {}
         words = [None if any(c in t for c in SEPARATORS) else t.split() for t in texts]
         new = list({w for each in words if each for w in each} - self.known.keys())
-        # Full stops and commas after a letter or digit are words of their own, and case is ignored,
-        # so that one call covers all the ways in which a word is written.
-        stems = [w.rstrip(".,") for w in new]
-        stems = [s.lower() if s.isascii() and s[-1:].isalnum() else w for s, w in zip(stems, new)]
-        ends = [w[len(s) :] for s, w in zip(stems, new)]
-        distinct = list({*stems, *ends})
-        ids = dict(zip(distinct, self._encode(distinct)))
-        self.known.update((w, ids[s] + ids[e]) for w, s, e in zip(new, stems, ends))
+        self._learn(new)
         get = self.known.__getitem__
         return [self._encode([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
 
