@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from custlake.llm.batches import id_and_text, map_parts
+from custlake.llm.memo import WordMemo
 
-CACHED_WORDS = 1_000_000
-LONGEST_CACHED = 64
 SPACE = r"\t-\r \x85\xa0  -     　"
 # The split pattern that belongs to the vocabulary, with its white space written out.
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -50,7 +49,7 @@ class Merger:
         self.keys, self.merged = (np.array(x, dtype=np.int64) for x in zip(*pairs))
         self.none = len(tokens)
         self.runs, self.words = re.compile(RUNS).findall, regex.compile(WORDS).findall
-        self.known: dict[str, bytes] = {}
+        self.memo = WordMemo(self._learn)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges to, which is also its rank."""
@@ -94,22 +93,14 @@ class Merger:
             rank[at] = np.where(last | (word[at] != word[after]), self.none, self.rank(token[at], token[after]))
         return done
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        runs = [self.runs(t) for t in texts]
-        new = list({r for each in runs for r in each} - self.known.keys())
-        words = [self.words(r) for r in new]
+    def _learn(self, runs: list[str]) -> list[bytes]:
+        words = [self.words(r) for r in runs]
         distinct = list({w for each in words for w in each})
         ids = dict(zip(distinct, self.merge([w.encode() for w in distinct])))
-        known = dict(zip(new, (b"".join(map(ids.__getitem__, each)) for each in words)))
-        self.known.update(known)
-        get = self.known.__getitem__
-        out = [b"".join(map(get, each)) for each in runs]
-        for r in new:
-            if len(r) > LONGEST_CACHED:
-                del self.known[r]
-        return out
+        return [b"".join(map(ids.__getitem__, each)) for each in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self.memo.join([self.runs(t) for t in texts])
 
 
 @lru_cache(maxsize=1)

@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from custlake.llm.batches import id_and_text, parts
+from custlake.llm.memo import WordMemo
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-CACHED_WORDS = 1_000_000
 # Characters that Python's split() takes for white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -41,14 +41,14 @@ class WordTokenizer:
         self.plain = Tokenizer.from_str(model)
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        self.memo = WordMemo(self._learn)
 
     def _encode(self, texts: list[str], plain: bool = False) -> list[bytes]:
         found = (self.plain if plain else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of new words.
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of new words.
 
         Full stops and commas after letters are tokens of their own and case is
         ignored, so one call covers all the ways in which a word is written.
@@ -61,20 +61,17 @@ class WordTokenizer:
                 letters[word] = low, word[len(stem) :]
             else:
                 rest.append(word)
-        self.known.update(zip(rest, self._encode(rest)))
+        known = dict(zip(rest, self._encode(rest)))
         stems, ends = ({x[k] for x in letters.values()} for k in (0, 1))
         ids = dict(zip(stems, self._encode(list(stems), plain=True))) | dict(zip(ends, self._encode(list(ends))))
-        self.known.update((word, ids[stem] + ids[end]) for word, (stem, end) in letters.items())
+        known.update((word, ids[stem] + ids[end]) for word, (stem, end) in letters.items())
+        return [known[word] for word in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        words = [None if any(c in t for c in SEPARATORS) else t.split() for t in texts]
-        new = list({w for each in words if each for w in each} - self.known.keys())
-        self._learn(new)
-        get = self.known.__getitem__
-        return [self._encode([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
+        odd = [any(c in t for c in SEPARATORS) for t in texts]
+        joined = self.memo.join([[] if o else t.split() for t, o in zip(texts, odd)])
+        return [self._encode([t])[0] if o else ids for t, o, ids in zip(texts, odd, joined)]
 
 
 @lru_cache(maxsize=1)
