@@ -100,7 +100,7 @@ class Merger:
         return [b"".join(map(ids.__getitem__, each)) for each in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.memo.join([self.runs(t) for t in texts])
+        return self.memo.join(self.runs(t) for t in texts)
 
 
 @lru_cache(maxsize=1)

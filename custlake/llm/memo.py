@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 MOST_WORDS = 500_000
 LONGEST = 64
 
 
-class WordMemo:
+class WordMemo(dict):
     """Joins the bytes that belong to the words of a text.
 
     ``learn`` gives the bytes of words not seen before.  Words are kept in two
@@ -17,25 +17,27 @@ class WordMemo:
     """
 
     def __init__(self, learn: Callable[[list[str]], list[bytes]]):
+        super().__init__()
         self.learn = learn
-        self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def join(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.newer) > MOST_WORDS:
-            self.newer, self.older = {}, self.newer
-        found = [list(map(self.newer.get, words)) for words in texts]
-        gaps = []
-        for words, values in zip(texts, found):
-            at = -1
-            for _ in range(values.count(None)):
-                at = values.index(None, at + 1)
-                gaps.append((values, at, words[at]))
-        new = {word for _, _, word in gaps}
-        again = {word: self.older[word] for word in new & self.older.keys()}
-        learnt = list(new - again.keys())
-        ids = again | dict(zip(learnt, self.learn(learnt)))
-        for values, at, word in gaps:
-            values[at] = ids[word]
-        self.newer.update((word, value) for word, value in ids.items() if len(word) <= LONGEST)
-        return [b"".join(values) for values in found]
+        self.new: set[str] = set()
+
+    def __missing__(self, word: str) -> bytes | str:
+        """An unknown word stands for itself until it is learnt."""
+        value = self.older.get(word)
+        if value is None:
+            self.new.add(word)
+            return word
+        self[word] = value
+        return value
+
+    def join(self, texts: Iterable[list[str]]) -> list[bytes]:
+        if len(self) > MOST_WORDS:
+            self.older = dict(self)
+            self.clear()
+        # Each text's words are looked up while they are still in the processor's cache.
+        found = [list(map(self.__getitem__, words)) for words in texts]
+        new, self.new = list(self.new), set()
+        ids = dict(zip(new, self.learn(new)))
+        self.update((word, value) for word, value in ids.items() if len(word) <= LONGEST)
+        return [b"".join([v if v.__class__ is bytes else ids[v] for v in values]) for values in found]

@@ -70,7 +70,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         odd = [any(c in t for c in SEPARATORS) for t in texts]
-        joined = self.memo.join([[] if o else t.split() for t, o in zip(texts, odd)])
+        joined = self.memo.join([] if o else t.split() for t, o in zip(texts, odd))
         return [self._encode([t])[0] if o else ids for t, o, ids in zip(texts, odd, joined)]
 
 
