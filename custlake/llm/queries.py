@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm import byte_bpe, packing
+from custlake.llm import byte_bpe, fingerprint, language_id, packing, personal_data, quality, similar_sets, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +34,65 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = _documents(spark, folder)
+    model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.score_toxicity(docs, model)
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text and of an edited form of it, and how alike they show the texts to be.
+
+    The edited text ends in the beginning of the next document instead of its
+    own last third.
+    """
+    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = fingerprint.with_next_text(_documents(spark, folder), slices).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next_text", F.lit(1), cut))
+    docs = docs.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256))
+    texts = {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"}
+    return fingerprint.add_fingerprints(docs, texts).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+        fingerprint.fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprint.fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the documents that name theirs."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    models = language_id.train(docs.where(~held_out))
+    return language_id.predict_language(docs, models).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is rejected for it."""
+    docs = _documents(spark, folder)
+    model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.judge(docs, model).select("doc_id", "lang", "perplexity", "rejected")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where the spans lie."""
+    docs = _documents(spark, folder)
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = F.filter("spans", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["by_pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(k) for k in personal_data.KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similar_sets.group_similar(_documents(spark, folder), words=3, percent=90)

@@ -22,12 +22,12 @@ from custlake.llm.batches import id_and_text, map_parts
 
 BITS = 18
 WORDS = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 1_000_000
 
 
 def word_slots(text: str) -> np.ndarray:
     """Feature numbers of a text: one for each distinct word."""
-    return np.unique(np.array([zlib.crc32(w.encode()) >> (32 - BITS) for w in set(WORDS.findall(text.lower()))], dtype=np.int32))
+    words = set(WORDS.findall(text.lower()))
+    return np.unique(np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words)) >> (32 - BITS)).astype(np.int32)
 
 
 @dataclass
@@ -42,24 +42,27 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 2e-4, least_texts: int = 5) -> OrdinalModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.1, penalty: float = 0.02, most_words: int = 1000) -> OrdinalModel:
     """Fit weights and thresholds to the log-likelihood of the grades by accelerated proximal gradient (Adam).
 
-    ``penalty`` is the weight of the L1 norm, which leaves words that say
-    nothing at zero; words in fewer than ``least_texts`` rows are not used.
-    Rows of each grade count alike in total, however rare the grade is.
+    Only the ``most_words`` features that part graded texts from the rest most
+    clearly are used.  A first half of the steps with ``penalty``, the weight of
+    the L1 norm, leaves those of them that say nothing at zero; the second half
+    fits the others freely.  Clean and graded rows count alike in total.
     """
     levels = int(grades.max())
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     slot = np.concatenate(rows)
+    inside = np.bincount(slot, grades[text] > 0, minlength=1 << BITS)
     seen = np.bincount(slot, minlength=1 << BITS)
-    used = np.flatnonzero(seen >= least_texts)
+    expected = seen * np.mean(grades > 0)
+    clear = (inside - expected) ** 2 / np.maximum(expected, 1)
+    used = np.sort(np.argsort(-clear, kind="stable")[: min(most_words, np.count_nonzero(seen))])
     number = np.full(1 << BITS, -1)
     number[used] = np.arange(len(used))
     kept = number[slot] >= 0
     text, slot = text[kept], number[slot[kept]]
-    share = np.bincount(grades, minlength=levels + 1)
-    importance = 1 / (share[grades] * np.count_nonzero(share))
+    importance = 0.5 / np.where(grades > 0, np.sum(grades > 0), np.sum(grades == 0))
     parameters = np.r_[np.zeros(len(used)), np.linspace(1, 2, levels)]
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
@@ -78,7 +81,11 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400, rate: floa
         size = rate / (np.sqrt(spread / (1 - 0.99**step)) + 1e-4)
         parameters = parameters - size * mean / (1 - 0.9**step)
         w = parameters[: len(used)]
-        parameters[: len(used)] = np.sign(w) * np.maximum(np.abs(w) - size[: len(used)] * penalty, 0)
+        if 2 * step <= steps:
+            parameters[: len(used)] = np.sign(w) * np.maximum(np.abs(w) - size[: len(used)] * penalty, 0)
+            telling = parameters[: len(used)] != 0
+        else:
+            parameters[: len(used)] = w * telling
         parameters[len(used) :] = np.sort(parameters[len(used) :])
     weights = np.zeros(1 << BITS)
     weights[used] = parameters[: len(used)]
@@ -133,19 +140,10 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, toxic_from: float = 0.5
     gives one row, and columns other than doc_id and text are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
-    known: dict[str, int] = {}
-
-    def slot_of(words: set[str]) -> list[int]:
-        for w in words - known.keys():
-            known[w] = zlib.crc32(w.encode()) >> (32 - BITS)
-        return list(map(known.__getitem__, words))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         weights, thresholds = shared.value
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        slots = [list(set(slot_of(set(WORDS.findall(t.lower()))))) for t in part.column("text").to_pylist()]
-        score = np.array([weights[s].sum(dtype=np.float64) for s in slots])
+        score = np.array([weights[word_slots(t)].sum(dtype=np.float64) for t in part.column("text").to_pylist()])
         above = OrdinalModel(weights, thresholds).above(score)
         return pa.record_batch(
             [part.column("doc_id"), pa.array(above.sum(1)), pa.array((above >= 0.5).sum(1).astype(np.int32)), pa.array(above[:, 0] >= toxic_from)],
