@@ -42,13 +42,13 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.1, penalty: float = 0.02, most_words: int = 1000) -> OrdinalModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.1, penalty: float = 2e-4, most_words: int = 300) -> OrdinalModel:
     """Fit weights and thresholds to the log-likelihood of the grades by accelerated proximal gradient (Adam).
 
     Only the ``most_words`` features that part graded texts from the rest most
     clearly are used.  A first half of the steps with ``penalty``, the weight of
     the L1 norm, leaves those of them that say nothing at zero; the second half
-    fits the others freely.  Clean and graded rows count alike in total.
+    fits the others freely.
     """
     levels = int(grades.max())
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
@@ -62,7 +62,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: floa
     number[used] = np.arange(len(used))
     kept = number[slot] >= 0
     text, slot = text[kept], number[slot[kept]]
-    importance = 0.5 / np.where(grades > 0, np.sum(grades > 0), np.sum(grades == 0))
+    importance = np.full(len(rows), 1 / len(rows))
     parameters = np.r_[np.zeros(len(used)), np.linspace(1, 2, levels)]
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
@@ -107,7 +107,7 @@ def grade_labels(rows: list[np.ndarray], toxic: np.ndarray, levels: int = 3, tel
     return np.array([min(levels, max(1, int(marks[r].sum()))) if t else 0 for r, t in zip(rows, toxic)])
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 8000, levels: int = 3) -> OrdinalModel:
+def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, levels: int = 3) -> OrdinalModel:
     """Fit on at most about ``most`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1).  The bound keeps what reaches the
