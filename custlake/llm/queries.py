@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm import byte_bpe, fingerprint, language_id, packing, personal_data, quality, similar_sets, toxicity
+from custlake.llm import byte_bpe, fingerprint, language_id, near_vectors, packing, personal_data, quality, repeated_passages, similar_sets, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_sets.group_similar(_documents(spark, folder), words=3, percent=90)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are removed."""
+    left = repeated_passages.remove_repeats(_documents(spark, folder).select("doc_id", "text"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vectors_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of the same label linked where their cosine is at least 0.93."""
+    return near_vectors.link_near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.93)
