@@ -32,7 +32,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Remove strings of 100 bytes that occur earlier in the corpus, and documents of which nothing is left."""
     left = repeated_passages.remove_repeats(docs, length=100)
     # A cut may part the bytes of a character; what is left of it goes too.
-    text = F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "")
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", ""))
     changed = left.withColumn("text", text).where("n_removed = 0 or trim(text) <> ''")
     return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
