@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:

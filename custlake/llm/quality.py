@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: fl
     rejected.
     """
     trusted = labels.where("quality = 1").select("doc_id").distinct()
-    counts = count_ngrams(id_and_text(docs).join(trusted, "doc_id", "left_semi").select("text"))
+    counts = count_ngrams(id_and_text(docs).join(trusted.hint("merge"), "doc_id", "left_semi").select("text"))
     model = QualityModel(-np.log2(chances(counts)).ravel().astype(np.float32))
     scored = judge(docs.select("doc_id", "text", "lang"), model).select("doc_id", "lang", "perplexity")
     limit = (F.percentile_approx("perplexity", quantile) * margin).alias("limit")

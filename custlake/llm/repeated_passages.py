@@ -179,7 +179,7 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     place = F.struct("anchor", "start", "n")
     doubtful = sorted_out.where("doubtful = 1").distinct().groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    cut_out = map_parts(docs.join(doubtful, "doc_id"), cut, "anchor long, doc_id long, start long, piece binary")
+    cut_out = map_parts(docs.join(doubtful.hint("merge"), "doc_id"), cut, "anchor long, doc_id long, start long, piece binary")
     edges = cut_out.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_suffixes, "doc_id long, start long, n long")
     return sorted_out.where("doubtful = 0").select("doc_id", "start", "n").union(edges)
 
@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     others = [f for f in docs.schema if f.name not in {"text", "repeats", *(n.name for n in new)}]
     schema = StructType([*others, *new])
     repeats = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
-    texts = docs.select(*(f"`{f.name}`" for f in others), F.coalesce("text", F.lit("")).alias("text")).join(repeats, "doc_id", "left")
+    texts = docs.select(*(f"`{f.name}`" for f in others), F.coalesce("text", F.lit("")).alias("text")).join(repeats.hint("merge"), "doc_id", "left")
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
