@@ -332,6 +332,32 @@ def _metrics_path(model_root: str, version: int) -> str:
     return f"{model_root}/v{version:06d}/metrics"
 
 
+def model_drift(runs: DataFrame) -> DataFrame:
+    """Feature means and band shares of the latest scoring run against the training run behind it.
+
+    ``runs`` logs a row per run and account.  The training run is the latest
+    that is not after the scoring run.  A value is NULL if its run is missing
+    or has nothing to average.
+    """
+    latest = runs.where("run_type = 'scoring'").agg(F.max("run_date").alias("scored"))
+    trained = runs.where("run_type = 'training'").join(latest, F.col("run_date") <= F.col("scored")).agg(F.max("run_date").alias("trained"))
+    own = lambda kind, day: runs.where(F.col("run_type") == kind).join(day, F.col("run_date") == F.col(day.columns[0]), "left_semi")
+    p = F.col("churn_probability")
+    band = F.when(p >= 0.55, "High").when(p >= 0.30, "Medium").when(p.isNotNull(), "Low")
+    features = ["tenure_months", "autopay", "credit_risk", "product_count", "total_mrc", "unpaid_ct", "avg_uptime", "avg_latency", "avg_csat", "cancel_ct"]
+
+    def values(run: DataFrame, name: str) -> DataFrame:
+        means = [F.struct(F.lit("feature_mean").alias("measure"), F.lit(c).alias("name"), F.avg(c).alias("value")) for c in features]
+        shares = [
+            F.struct(F.lit("band_share").alias("measure"), F.lit(b).alias("name"), F.avg((band == b).cast("double")).alias("value"))
+            for b in ("High", "Medium", "Low")
+        ]
+        return run.agg(F.array(*means, *shares).alias("rows")).select(F.inline("rows")).withColumnRenamed("value", name)
+
+    both = values(own("training", trained), "training_value").join(values(own("scoring", latest), "scoring_value"), ["measure", "name"])
+    return both.withColumn("change", F.col("scoring_value") - F.col("training_value"))
+
+
 def latest_version(spark: SparkSession, model_root: str) -> int | None:
     """Highest saved model version under ``model_root``, or None."""
     try:
@@ -347,8 +373,8 @@ def train_churn(
     split: DataFrame,
     model_root: str,
     seed: int = 42,
-    max_iter: int = 20,
-    max_depth: int = 5,
+    max_iter: int = 100,
+    max_depth: int = 3,
     step_size: float = 0.1,
 ) -> DataFrame:
     """Fit gradient-boosted trees on the training split, measure holdout AUC, save a new version.

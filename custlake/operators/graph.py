@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.functions.lookup import bounded_broadcast
 from custlake.functions.time import AS_OF, as_date, parse_utc_minutes
 from custlake.operators.facts import distinct_contacts
 
@@ -112,7 +111,7 @@ def customer_coverage(customers: DataFrame, geography: DataFrame) -> DataFrame:
     """
     areas = geography.select("geo_id", "zip", F.inline("coverage"))
     return customers.filter(F.col("geo_id").isNotNull()).select("customer_id", "geo_id").join(
-        bounded_broadcast(areas), "geo_id"
+        areas, "geo_id"
     ).select("customer_id", "geo_id", "zip", "coverage_id", "technology", "max_down_mbps", "max_up_mbps")
 
 
@@ -133,7 +132,7 @@ def count_related(
     account_ct = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts"))
     j = (
         customers.select("customer_id", "geo_id")
-        .join(bounded_broadcast(per_area), "geo_id", "left")
+        .join(per_area, "geo_id", "left")
         .join(tickets, "customer_id", "left")
         .join(contact_ct, "customer_id", "left")
         .join(account_ct, "customer_id", "left")
@@ -163,7 +162,7 @@ def named_segments(
         invoices.filter(~F.col("paid") & (F.col("due_date") < asof)).select("account_id"), "account_id", "left_semi"
     )
     fiber_geos = geography.filter(F.exists("coverage", lambda x: x["technology"] == "Fiber")).select("geo_id")
-    fiber_customers = customers.join(bounded_broadcast(fiber_geos), "geo_id", "left_semi").select("customer_id")
+    fiber_customers = customers.join(fiber_geos, "geo_id", "left_semi").select("customer_id")
     fiber = acc.join(fiber_customers, "customer_id", "left_semi")
     handoff = acc.join(
         contacts.filter(F.col("handoff_to_agent") & F.col("customer_id").isNotNull()).select("customer_id"),

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlake.functions.lookup import bounded_broadcast
 from custlake.functions.ranking import first_per_group, global_rank, top_n
 from custlake.functions.time import AS_OF, lookback_cutoff
 from custlake.operators.facts import distinct_contacts, distinct_days
@@ -117,7 +116,7 @@ def owned_products(priced_subs: DataFrame, accounts: DataFrame, catalog: DataFra
     names = catalog_of(catalog, "product").select(F.col("code").alias("product_id"), F.col("name").alias("product_name"))
     return (
         priced_subs.join(accounts.select("account_id", "customer_id"), "account_id")
-        .join(bounded_broadcast(names), "product_id", "left")
+        .join(names, "product_id", "left")
         .select(
             "customer_id", "account_id", "subscription_id", "product_id", "product_name", "plan_id", "mrc",
             F.when(F.col("end_date").isNull(), "active").otherwise("ended").alias("status"),
@@ -178,7 +177,7 @@ def handoff_cross_sell(
         accounts.select("account_id", "customer_id")
         .join(handed, "customer_id")
         .join(recommendations.select("account_id", "recommended_product_id", "recommended_promotion_id"), "account_id", "left")
-        .join(bounded_broadcast(promos), "recommended_promotion_id", "left")
+        .join(promos, "recommended_promotion_id", "left")
         .select("customer_id", "account_id", "handoffs", "recommended_product_id", "recommended_promotion_id", "promotion_name")
     )
 
@@ -194,7 +193,7 @@ def area_outages(customers: DataFrame, outages: DataFrame, as_of: dt.date | str
         "outage_id", "geo_id", "start_time", "severity"
     )
     return customers.filter(F.col("geo_id").isNotNull()).select("customer_id", "geo_id").join(
-        bounded_broadcast(recent), "geo_id"
+        recent, "geo_id"
     ).select("customer_id", "outage_id", "geo_id", "start_time", "severity")
 
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlake.functions.lookup import bounded_broadcast, literal_map
 from custlake.functions.money import cents, money, money_sum
 from custlake.functions.ranking import first_per_group
 from custlake.functions.time import AS_OF, as_date, lookback_cutoff
@@ -33,7 +32,7 @@ def price_subscriptions(subs: DataFrame, catalog: DataFrame) -> DataFrame:
     devices = catalog_of(catalog, "device").select(
         F.col("code").alias("device_id"), F.col("price").alias("_device_price")
     )
-    priced = subs.join(bounded_broadcast(plans), "plan_id", "left").join(bounded_broadcast(devices), "device_id", "left")
+    priced = subs.join(plans, "plan_id", "left").join(devices, "device_id", "left")
     mrc = cents("_plan_price") + F.coalesce(cents("_device_price"), F.lit(0).cast("decimal(18,2)"))
     return priced.withColumn("mrc", money(mrc)).withColumn("active", F.col("end_date").isNull()).drop(
         "_plan_price", "_device_price"
@@ -177,8 +176,8 @@ def customer_360(
         F.col("score").alias("top_crosssell_score"),
     )
     joined = (
-        base.join(bounded_broadcast(geo), "geo_id", "left")
-        .join(bounded_broadcast(exposure), "geo_id", "left")
+        base.join(geo, "geo_id", "left")
+        .join(exposure, "geo_id", "left")
         .join(contacts_last, "customer_id", "left")
         .join(summary, "account_id", "left")
         .join(inv, "account_id", "left")
@@ -208,19 +207,19 @@ def customer_360(
 def with_product_names(profiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace product codes in ``product_list`` and the top cross-sell with catalog names.
 
-    The code-to-name map comes from catalog rows of kind ``product`` (a handful
-    of rows) and travels with the plan as a literal map.
+    Codes without a catalog name stay as they are, and the list keeps its order.
     """
-    names = literal_map(catalog_of(catalog, "product"), "code", "name")
+    named = catalog_of(catalog, "product").select(F.col("code").alias("part"), "name").dropDuplicates(["part"])
     parts = F.filter(F.transform(F.split("product_list", ","), lambda p: F.trim(p)), lambda p: p != "")
-    named = F.transform(parts, lambda p: F.coalesce(F.try_element_at(names, p), p))
-    top = F.col("top_crosssell_product")
-    return profiles.select(
+    listed = profiles.select("account_id", F.posexplode(parts).alias("place", "part")).join(named, "part", "left")
+    lists = listed.groupBy("account_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", F.coalesce("name", "part").alias("name")))).alias("listed")
+    )
+    top = named.select(F.col("part").alias("top_crosssell_product"), F.col("name").alias("top_name"))
+    return profiles.join(lists, "account_id", "left").join(top, "top_crosssell_product", "left").select(
         "account_id",
-        F.when(F.col("product_list").isNull(), F.lit(None).cast("string"))
-        .otherwise(F.array_join(named, ", "))
-        .alias("product_names"),
-        F.coalesce(F.try_element_at(names, top), top).alias("top_crosssell_product_name"),
+        F.when(F.col("product_list").isNotNull(), F.coalesce(F.array_join("listed.name", ", "), F.lit(""))).alias("product_names"),
+        F.coalesce("top_name", "top_crosssell_product").alias("top_crosssell_product_name"),
     )
 
 

@@ -78,13 +78,13 @@ def _profile_fingerprint(spark: SparkSession, root: str) -> str:
     import hashlib
     import inspect
 
-    from custlake.functions import lookup, money, ranking, time
+    from custlake.functions import money, ranking, time
     from custlake.operators import facts
 
     from custlake.sources.files import fingerprint
 
     code = hashlib.sha256()
-    for module in (profile, churn, facts, lookup, money, ranking, time):
+    for module in (profile, churn, facts, money, ranking, time):
         code.update(inspect.getsource(module).encode())
     code.update(inspect.getsource(_profiles).encode())
     data = fingerprint(spark, [f"{root.rstrip('/')}/{t}.parquet" for t in PROFILE_INPUTS])
@@ -544,6 +544,25 @@ def message_routing(spark: SparkSession, root: str) -> DataFrame:
     return routing.route(_messages(lake), routing.routing_profiles(current_profiles(spark, root)))
 
 
+def routing_explanation(spark: SparkSession, root: str) -> DataFrame:
+    """Matched keywords, profile signals and a readable reason for each message's journey."""
+    from custlake.operators import routing
+
+    return routing.explain_route(_messages(Lake(spark, root)), routing.routing_profiles(current_profiles(spark, root)))
+
+
+def routing_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often message routing picks the journey that a human agent chose."""
+    from custlake.operators import routing
+
+    return routing.routing_accuracy(message_routing(spark, root), spark.read.parquet(f"{root}/fact_agent_choice.parquet"))
+
+
+def churn_model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of features and scores between the latest scoring run and its training run."""
+    return churn.model_drift(spark.read.parquet(f"{root}/fact_churn_run.parquet"))
+
+
 def account_brief(spark: SparkSession, root: str) -> DataFrame:
     """Templated agent brief per profile."""
     from custlake.operators import routing
@@ -688,10 +707,11 @@ def measure_slicing(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_measures_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers, active accounts and high-risk customers per region."""
-    from custlake.operators.measures import measure
+    from custlake.operators.measures import MEASURE_NAMES, measure, reached_slices
 
+    model = _semantic_model(Lake(spark, root))
     names = ["est_customers", "est_active_accounts", "est_high_risk_customers"]
-    return measure(_semantic_model(Lake(spark, root)), names, by=["region"], total=True)
+    return measure(model, names, by=["region"], total=True, slices=reached_slices(model, MEASURE_NAMES[:12], ["region"]))
 
 
 # ------------------------------------------------------------------ receivables and web funnel

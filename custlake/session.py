@@ -31,14 +31,13 @@ def configure(builder: SparkSession.Builder, shuffle_bytes: int | None = None) -
     """Apply ``RECOMMENDED_CONF`` to a session builder.
 
     With ``shuffle_bytes`` (the largest shuffle a job is expected to write)
-    the shuffle partition count is one per 256 MB, capped at 100,000 so the
-    map-by-reduce block count stays manageable; adaptive execution coalesces
+    the shuffle partition count is one per 256 MB; adaptive execution coalesces
     small partitions and splits skewed join partitions.
     """
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_bytes:
-        builder = builder.config("spark.sql.shuffle.partitions", str(min(100_000, max(1, shuffle_bytes // (256 << 20)))))
+        builder = builder.config("spark.sql.shuffle.partitions", str(max(1, shuffle_bytes // (256 << 20))))
     return builder
 
 

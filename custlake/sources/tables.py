@@ -30,9 +30,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not exists(spark, path) and exists(spark, f"{root.rstrip('/')}/{name}"):
         path = f"{root.rstrip('/')}/{name}"
+    if schema is not None:
+        require_columns(spark.read.parquet(path).columns, schema.names, path)
     return reader.parquet(path)
 
 
+def require_columns(found: list[str], declared: list[str], path: str) -> None:
+    """Fail when a declared column is absent, instead of reading it as NULL."""
+    missing = [c for c in declared if c not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 class Lake:
     """Lazy access to the tables of one landing folder: ``lake.dim_account`` etc."""
 
@@ -65,7 +74,12 @@ def read_csv_table(spark: SparkSession, root: str, name: str, columns: list[str]
         return None
     schema = SCHEMAS[name]
     flat = [f for f in schema.fields if f.dataType.typeName() not in ("array", "struct", "map")]
-    from pyspark.sql.types import StructType
-
-    df = spark.read.schema(StructType(flat)).option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
-    return df.select(*columns) if columns else df
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    # Columns are matched by the names in the header, in whatever order they come.
+    header = reader.csv(path).columns
+    require_columns(header, [f.name for f in flat], path)
+    kinds = {f.name: f for f in flat}
+    df = reader.schema(StructType([kinds.get(c, StructField(c, StringType())) for c in header])).csv(path)
+    return df.select(*(columns or [f.name for f in flat]))

@@ -10,13 +10,12 @@ with the same query.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custlake.operators.events import ticket_states
+from custlake.operators.events import page_views, sessionize, ticket_states
 from custlake.functions.time import utc_date
 from custlake.operators.routing import route
 from custlake.sources.schemas import SCHEMAS
@@ -133,10 +132,6 @@ def read_tickets(spark: SparkSession, tickets: str) -> DataFrame:
 
 # ------------------------------------------------------------------ web sessions
 
-# End-of-feed marker time: far beyond any real event, it moves the watermark past every open session.
-END_OF_FEED = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
-
-
 def session_stream(
     feed: DataFrame, gap_seconds: int = 1800, lateness: str = "4 days"
 ) -> DataFrame:
@@ -148,14 +143,9 @@ def session_stream(
     gap apart, so a view exactly one gap after the previous starts a new
     session (the window gap is one microsecond under the inactivity gap).
     """
-    # End-of-feed rows must reach the watermark: a filter that mentions the
-    # event time is not pushed below it.  Their own session never closes.
     views = (
         feed.withWatermark("event_time", lateness)
-        .filter(
-            ((F.col("event_type") == "web") & F.col("customer_id").isNotNull())
-            | (F.col("event_time") >= F.lit(END_OF_FEED))
-        )
+        .filter((F.col("event_type") == "web") & F.col("customer_id").isNotNull())
         .dropDuplicatesWithinWatermark(["event_id"])
     )
     key = F.struct("event_time", "event_id")
@@ -189,12 +179,11 @@ def web_sessions(feed: DataFrame, table: str, checkpoint: str, gap_seconds: int
     return _start(session_stream(feed, gap_seconds, lateness), batch, checkpoint, "web_sessions", trigger_once)
 
 
-def end_of_feed(spark: SparkSession, control: str) -> None:
-    """Mark the end of a bounded feed: one marker row that closes every open session."""
-    marker = spark.createDataFrame(
-        [(-1, "end_of_feed", None, END_OF_FEED, END_OF_FEED, None, None)], SCHEMAS["customer_events"]
-    )
-    marker.write.mode("append").parquet(control)
+def open_sessions(feed: DataFrame, closed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of the views that come after each customer's last closed session."""
+    last = closed.groupBy("customer_id").agg(F.max("session_end").alias("last_end"))
+    views = page_views(feed).join(last, "customer_id", "left")
+    return sessionize(views.where("last_end is null or event_time > last_end").drop("last_end"), gap_seconds)
 
 
 # ------------------------------------------------------------------ message routing

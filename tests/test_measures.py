@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from custlake.operators.measures import ALL
 from custlake.plans import jobs
+from tests.conftest import data_dir
 
 ADDITIVE = ["customer_count", "active_accounts", "suspended_accounts", "monthly_recurring_revenue",
             "total_billed", "open_balance", "first_bill_count"]
@@ -25,6 +26,14 @@ def test_total_row_equals_measures_total(spark, sf001, by_region):
         assert (value is None and row[name] is None) or math.isclose(value, row[name], rel_tol=1e-9), name
 
 
+def test_counts_are_zero_where_a_fact_has_no_rows(spark):
+    rows = jobs.measures_by_region(spark, data_dir("sf0.001")).collect()
+    approx = jobs.approx_measures_by_region(spark, data_dir("sf0.001")).collect()
+    assert {r.region for r in rows} == {r.region for r in approx}
+    for r in rows:
+        assert None not in (r.customer_count, r.active_accounts, r.suspended_accounts, r.first_bill_count, r.high_risk_customers)
+
+
 def test_additive_measures_sum_over_regions(by_region):
     for name in ADDITIVE:
         parts = sum((getattr(r, name) or 0) for k, r in by_region.items() if k != ALL)
@@ -57,6 +66,6 @@ def test_approximate_counts_are_close(spark, sf001, by_region):
     for region, r in approx.items():
         for est, exact in [("est_customers", "customer_count"), ("est_active_accounts", "active_accounts"),
                            ("est_high_risk_customers", "high_risk_customers")]:
-            e, x = getattr(r, est), getattr(by_region[region], exact) or 0
+            e, x = getattr(r, est), getattr(by_region[region], exact)
             assert e >= 0 and (e == 0) == (x == 0)
             assert abs(e - x) <= (5 if x < 100 else 0.05 * x)
