@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from custlake.llm.memo import forget
+
 PART_BYTES = 1 << 20
 
 
@@ -31,10 +33,12 @@ def parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = P
             at = end
 
 
-def map_parts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
-    """Apply ``work`` to every part of every partition."""
+def map_parts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, keeps: bool = False) -> DataFrame:
+    """Apply ``work`` to every part of every partition; ``keeps`` tells that it uses what earlier tasks have kept."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keeps:
+            forget()
         for part in parts(batches):
             out = work(part)
             if out is not None and out.num_rows:

@@ -10,14 +10,13 @@ nothing is shuffled.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from custlake.llm.batches import id_and_text, map_parts
-from custlake.llm.memo import WordMemo
+from custlake.llm.memo import WordMemo, kept
 
 SPACE = r"\t-\r \x85\xa0  -     　"
 # The split pattern that belongs to the vocabulary, with its white space written out.
@@ -103,12 +102,6 @@ class Merger:
         return self.memo.join(self.runs(t) for t in texts)
 
 
-@lru_cache(maxsize=1)
-def merger(tokens: tuple[bytes, ...]) -> Merger:
-    """One per Python worker, so that tasks share the words already merged."""
-    return Merger(tokens)
-
-
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every text.
 
@@ -119,12 +112,12 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(tokens))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = merger(shared.value).encode(part.column("text").to_pylist())
+        found = kept(f"byte BPE {hash(shared.value)}", lambda: Merger(shared.value)).encode(part.column("text").to_pylist())
         ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
         return pa.record_batch([part.column("doc_id"), ids], names=["doc_id", "ids"])
 
-    return map_parts(id_and_text(docs), work, "doc_id long, ids array<int>")
+    return map_parts(id_and_text(docs), work, "doc_id long, ids array<int>", keeps=True)
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:

@@ -7,6 +7,21 @@ from collections.abc import Callable, Iterable
 MOST_WORDS = 500_000
 LONGEST = 64
 
+_kept: dict[str, object] = {}
+
+
+def kept(key: str, build: Callable[[], object]) -> object:
+    """What ``build`` gives, kept for later tasks of the same Python worker; only the last key's is kept."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def forget() -> None:
+    """Free what is kept; tasks of operators that keep nothing call this first, as workers are shared."""
+    _kept.clear()
+
 
 class WordMemo(dict):
     """Joins the bytes that belong to the words of a text.

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from custlake.llm.batches import id_and_text, parts
-from custlake.llm.memo import WordMemo
+from custlake.llm.memo import WordMemo, kept
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # Characters that Python's split() takes for white space and the tokenizer does not.
@@ -74,12 +73,6 @@ class WordTokenizer:
         return [self._encode([t])[0] if o else ids for t, o, ids in zip(texts, odd, joined)]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(model: str) -> WordTokenizer:
-    """One per Python worker, so that tasks share the words already seen."""
-    return WordTokenizer(model)
-
-
 class Packer:
     """Places pieces (doc_id, start, ids, doc_tokens) into sequences; closed ones collect in ``rows``."""
 
@@ -160,7 +153,7 @@ def pack_documents(
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(model)
+        tokenizer = kept(f"packing {hash(model)}", lambda: WordTokenizer(model))
         packer = Packer(length, open_windows, shortest_cut, TaskContext.get().partitionId() << 36)
 
         def packed() -> pa.RecordBatch:
