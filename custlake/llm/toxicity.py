@@ -121,13 +121,13 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, levels: int =
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         slots = [word_slots(t) for t in part.column("text").to_pylist()]
-        return pa.record_batch([part.column("toxic"), pa.array(slots, pa.list_(pa.int32()))], names=["toxic", "slots"])
+        return pa.record_batch([part.column("toxic"), pa.array([s.tobytes() for s in slots], pa.binary())], names=["toxic", "slots"])
 
-    sample = map_parts(texts.select("text", F.col("toxic").cast("int").alias("toxic")), work, "toxic int, slots array<int>").toPandas()
-    toxic = sample["toxic"].to_numpy()
+    sample = map_parts(texts.select("text", F.col("toxic").cast("int").alias("toxic")), work, "toxic int, slots binary").toArrow()
+    toxic = sample.column("toxic").to_numpy()
     if not len(toxic) or toxic.min() == toxic.max():
         return OrdinalModel(np.zeros(1 << BITS), np.full(levels, 50.0))
-    rows = [np.asarray(x, dtype=np.int32) for x in sample["slots"]]
+    rows = [np.frombuffer(x.as_buffer(), dtype=np.int32) for x in sample.column("slots")]
     return fit(rows, grade_labels(rows, toxic, levels))
 
 
