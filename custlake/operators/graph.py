@@ -273,3 +273,33 @@ SELECT DISTINCT edge_type, src_type, src_id, dst_type, dst_id FROM (
   UNION ALL SELECT 'reported', 'customer', customer_id, 'outage_event', outage.outage_event_id FROM customer_events)
 WHERE src_id IS NOT NULL AND dst_id IS NOT NULL
 """
+
+
+# The relationship questions asked most: each follows edge types from a start entity to an end entity.
+NAMED_PATHS = {
+    "customer_coverage": ["located_in", "has_coverage"],
+    "account_product": ["has_subscription", "of_product"],
+    "account_plan": ["has_subscription", "on_plan"],
+    "account_appointment": ["has_work_order", "has_appointment"],
+    "account_invoice": ["billed"],
+    "customer_contact": ["made_contact"],
+    "customer_outage_event": ["reported"],
+}
+
+
+def connect_by_paths(edge_rows: DataFrame, paths: dict[str, list[str]] = NAMED_PATHS) -> DataFrame:
+    """Which entities each path connects, and by how many different chains of edges (``routes``).
+
+    Chains that meet at an entity are counted together before the next hop, so
+    a hop never carries more rows than there are connected pairs.
+    """
+    hop = lambda kind: edge_rows.where(F.col("edge_type") == kind)
+
+    def follow(name: str, kinds: list[str]) -> DataFrame:
+        reached = hop(kinds[0]).select(F.col("src_id").alias("start_id"), F.col("dst_id").alias("end_id"), F.lit(1).cast("long").alias("routes"))
+        for kind in kinds[1:]:
+            step = hop(kind).select(F.col("src_id").alias("end_id"), F.col("dst_id").alias("_next"))
+            reached = reached.join(step, "end_id").groupBy("start_id", F.col("_next").alias("end_id")).agg(F.sum("routes").alias("routes"))
+        return reached.select(F.lit(name).alias("path"), "start_id", "end_id", "routes")
+
+    return reduce(DataFrame.unionByName, [follow(name, kinds) for name, kinds in paths.items()])

@@ -735,3 +735,48 @@ def message_context(spark: SparkSession, root: str) -> DataFrame:
 
     lake = Lake(spark, root)
     return routing.message_context(_messages(lake), current_profiles(spark, root))
+
+
+def agent_assist(spark: SparkSession, root: str) -> DataFrame:
+    """Each written message with the journey and the facts its agent needs."""
+    from custlake.operators import routing
+    from custlake.operators.search import knowledge_rows, search
+
+    lake = Lake(spark, root)
+    profiles = current_profiles(spark, root)
+    messages = _messages(lake).where(F.trim(F.coalesce("message", F.lit(""))) != "")
+    routed = routing.route(messages, routing.routing_profiles(profiles))
+    asked = messages.join(routed.where("journey = 'crosssell'"), "contact_id", "left_semi")
+    articles = knowledge_rows(spark.read.parquet(f"{root}/knowledge_article.parquet").withColumnRenamed("article_id", "doc_id"))
+    return routing.agent_assist(
+        messages, routed, lookups.profile_lookup(profiles, messages), billing.first_bill_breakdown(lake.fact_invoice),
+        lookups.area_outages(lake.dim_customer, lake.fact_outage, AS_OF, 14),
+        service.retention_offers(profiles, lake.fact_contact, lake.product_catalog), _crosssell(lake),
+        search(articles, asked.select(F.col("contact_id").alias("query_id"), F.col("message").alias("text")), 3),
+    )
+
+
+def handoff_web_context(spark: SparkSession, root: str) -> DataFrame:
+    """The pages each customer viewed last before being handed to an agent."""
+    from custlake.operators import events
+
+    lake = Lake(spark, root)
+    return events.handoff_web_context(lake.fact_contact, lake.customer_events, 1800)
+
+
+def revenue_movement(spark: SparkSession, root: str) -> DataFrame:
+    """New, expanded, contracted and lost recurring revenue per month."""
+    return billing.revenue_movement(_priced(Lake(spark, root)), AS_OF)
+
+
+def outage_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, accounts, contacts and line quality affected by each area outage."""
+    lake = Lake(spark, root)
+    return service.outage_impact_report(lake.fact_outage, lake.dim_customer, lake.dim_account, lake.fact_contact, lake.fact_account_daily)
+
+
+def entity_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which entities the graph's named paths connect, and by how many routes."""
+    from custlake.operators import graph
+
+    return graph.connect_by_paths(graph.edges(_tables(Lake(spark, root))))

@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from custlake.operators import billing, churn, events, lookups, profile, routing, search, service
+from custlake.operators import billing, churn, events, graph, lookups, profile, routing, search, service
 from custlake.sources.schemas import SCHEMAS
 
 D = dt.date
@@ -393,3 +393,32 @@ def test_invoice_aging_bucket_edges(spark):
     assert (a.not_due, a.days_1_30, a.days_31_60, a.days_61_90, a.days_over_90) == (16.6, 3.3, 3.3, 4.4, 5.5)
     assert a.total_unpaid == 33.1 and a.account_status == "suspended"
     assert got["A9"].account_status is None and got["A9"].days_1_30 == 7.0
+
+
+def test_paths_count_every_chain_between_two_entities(spark):
+    rows = [("has_subscription", "A1", "S1"), ("has_subscription", "A1", "S2"), ("has_subscription", "A2", "S3"),
+            ("on_plan", "S1", "P"), ("on_plan", "S2", "P"), ("on_plan", "S9", "P"), ("billed", "A1", "I1")]
+    edges = spark.createDataFrame(rows, "edge_type string, src_id string, dst_id string")
+    got = graph.connect_by_paths(edges, {"plan": ["has_subscription", "on_plan"], "bill": ["billed"]}).collect()
+    assert {tuple(r) for r in got} == {("plan", "A1", "P", 2), ("bill", "A1", "I1", 1)}
+
+
+def test_agent_gets_only_what_the_journey_needs(spark):
+    frame = spark.createDataFrame
+    # Made-up contacts for the test.
+    messages = frame([("K1", "C1"), ("K2", "C1"), ("K3", "C1"), ("K4", None)], "contact_id string, customer_id string")
+    routed = frame([("K1", "billing"), ("K2", "service"), ("K3", "crosssell"), ("K4", "crosssell")], "contact_id string, journey string")
+    got = routing.agent_assist(
+        messages, routed, frame([("C1", "A1")], "customer_id string, account_id string"),
+        frame([("A1", "L1", 5.0), ("A1", "L3", 9.0), ("A1", "L2", 9.0), ("A1", "L0", None)], "account_id string, invoice_line_id string, amount double"),
+        frame([("C1", "O1", dt.datetime(2026, 6, 20)), ("C1", "O2", dt.datetime(2026, 6, 25))], "customer_id string, outage_id string, start_time timestamp"),
+        frame([("A1", "P2"), ("A1", "P1"), ("A1", "P1")], "account_id string, promotion_id string"),
+        frame([("A1", "TV", None)], "account_id string, recommended_product_id string, recommended_promotion_id string"),
+        frame([("K3", 2, "a"), ("K3", 1, "b"), ("K4", 1, "c")], "query_id string, rank int, doc_id string"),
+    )
+    assert {tuple(r) for r in got.select("contact_id", "account_id", F.to_json(F.struct("bill_lines", "outages", "promotions", "product", "articles"))).collect()} == {
+        ("K1", "A1", '{"bill_lines":["L2","L3","L1","L0"],"outages":[],"promotions":[],"articles":[]}'),
+        ("K2", "A1", '{"bill_lines":[],"outages":["O2","O1"],"promotions":["P1","P2"],"articles":[]}'),
+        ("K3", "A1", '{"bill_lines":[],"outages":[],"promotions":[],"product":"TV","articles":["b","a"]}'),
+        ("K4", None, '{"bill_lines":[],"outages":[],"promotions":[],"articles":["c"]}'),
+    }
