@@ -18,8 +18,8 @@ from custlake.llm.components import saved
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike the trusted text of their language."""
-    model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.judge(docs, model).where("not rejected").select(*docs.columns)
+    judged = quality.judge_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return docs.join(judged.where("rejected").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ at 2**64.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -37,12 +38,12 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pieces:
-    """Hashes of pieces of ``data`` (an array of bytes)."""
+    """Hashes of pieces of ``data``: an array of bytes, or of other numbers that ``value`` turns into 64 bits."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, value: Callable[[np.ndarray], np.ndarray] = lambda data: BYTE_VALUES[data]):
         powers, self.inverse = _powers(max(16, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
+        np.cumsum(value(data) * powers[: len(data)], out=self.sums[1:])
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))

@@ -1,28 +1,35 @@
 """Quality by perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of characters.  Every
-task counts the n-grams of the trusted texts that it reads; the counts are
-summed by n-gram across the cluster.  Characters are mapped to a fixed number of
-classes, so the table of n-grams, and the model made from it, has a size that no
-corpus can exceed.  Documents are then scored where they lie and held against a
-quantile of the trusted documents of their language.
+The model has two levels of interpolated modified Kneser-Ney smoothing.  Whole
+words are counted by the trusted documents that hold them; a word's chance is
+mixed with the chance of its spelling under a model of character trigrams, which
+also serves everything between words.  The vocabulary grows with the corpus, so
+it stays a table: the most frequent words are looked up where a text lies, and
+all others are joined with their counts.  Characters are mapped to a fixed number
+of classes, so the trigrams have a size that no corpus can exceed.
+
+Documents are held against a quantile of the trusted documents of their
+language.  A trusted document is scored without its own words, as if the model
+had never seen it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from custlake.llm.batches import id_and_text, map_parts, parts
+from custlake.llm.components import saved
+from custlake.llm.hashing import Pieces, mix
 
 CLASSES = 64
 ORDER = 3
 LEAST_DOCUMENTS = 30
+# Words kept with every task; the counts of all others are joined.
+FREQUENT_WORDS = 1 << 18
+ID_BITS = 1 << 23
 
 
 def character_classes() -> np.ndarray:
@@ -50,49 +57,70 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-@dataclass
-class QualityModel:
-    """``bits`` of information of each n-gram's last character; ``limits`` of perplexity by language, ``others`` for the rest."""
-
-    bits: np.ndarray
-    limits: dict[str, float] = field(default_factory=dict)
-    others: float = float("inf")
-
-
 CLASS_OF = character_classes()
-
-
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the n-gram that ends at each character of the texts, and each text's length."""
-    start = "\0" * (ORDER - 1)
-    joined = "".join([start + t for t in texts])
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    classes = CLASS_OF[np.minimum(points, len(CLASS_OF) - 1)].astype(np.int32)
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    skipped = (np.cumsum(sizes) - sizes + (ORDER - 1) * np.arange(len(texts)))[:, None] + np.arange(ORDER - 1)
-    classes[skipped.ravel()] = 0
-    number = np.zeros(len(classes), dtype=np.int32)
-    for back in range(ORDER):
-        number[back:] += classes[: len(classes) - back] * CLASSES**back
-    inside = np.ones(len(classes), dtype=bool)
-    inside[skipped.ravel()] = False
-    return number[inside], sizes
-
-
-def count_ngrams(texts: DataFrame) -> np.ndarray:
-    """How often each n-gram occurs in all texts: summed within each task, then across the cluster."""
+SMALL_LETTER = np.array([ord(c) if len(c := chr(p).lower()) == 1 else p for p in range(len(CLASS_OF))], dtype=np.uint32)
+# Above the table there are mostly scripts without blanks, whose runs count as words.
+IS_LETTER = np.array([chr(p).isalpha() for p in range(len(CLASS_OF) - 1)] + [True])
+
+
+class Letters:
+    """The characters of several texts, each text after ``ORDER - 1`` marks of its beginning."""
+
+    def __init__(self, texts: list[str]):
+        start = "\0" * (ORDER - 1)
+        joined = start.join(["", *texts])
+        self.points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        self.sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        self.ends = np.cumsum(self.sizes + ORDER - 1)
+        self.starts = self.ends - self.sizes
+        self.known = np.minimum(self.points, len(CLASS_OF) - 1)
+
+    def trigrams(self) -> np.ndarray:
+        """Number of the n-gram that ends at each character; -1 at the marks."""
+        classes = CLASS_OF[self.known].astype(np.int32)
+        marks = (self.starts[:, None] - np.arange(1, ORDER)).ravel()
+        classes[marks] = 0
+        number = np.zeros(len(classes), dtype=np.int32)
+        for back in range(ORDER):
+            number[back:] += classes[: len(classes) - back] * CLASSES**back
+        number[marks] = -1
+        return number
+
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, text, start and end of every run of letters, whatever their case."""
+        letter = np.concatenate([[False], IS_LETTER[self.known], [False]])
+        turns = np.flatnonzero(letter[1:] != letter[:-1])
+        starts, ends = turns[::2], turns[1::2]
+        small = np.where(self.points < len(SMALL_LETTER), SMALL_LETTER[self.known], self.points)
+        return Pieces(small, mix).hash(starts, ends).view(np.int64), np.searchsorted(self.ends, starts, side="right"), starts, ends
+
+
+def count_texts(texts: DataFrame) -> DataFrame:
+    """``item`` and ``n``: how often each character trigram occurs, and in how many texts each word (``word`` is true)."""
+
+    def rows(items: np.ndarray, n: np.ndarray, word: bool) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(items.astype(np.int64)), pa.array(np.full(len(items), word)), pa.array(n.astype(np.int64))], names=["item", "word", "n"])
 
     def run(batches):
         total = np.zeros(CLASSES**ORDER, dtype=np.int64)
         for part in parts(batches):
-            total += np.bincount(ngrams(part.column("text").to_pylist())[0], minlength=len(total))
-        items = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(items), pa.array(total[items])], names=["item", "n"])
+            letters = Letters(part.column("text").to_pylist())
+            numbers = letters.trigrams()
+            total += np.bincount(numbers[numbers >= 0], minlength=len(total))
+            words, text, _, _ = letters.words()
+            once = np.unique(mix(words.view(np.uint64)) + text.astype(np.uint64), return_index=True)[1]
+            yield rows(*np.unique(words[once], return_counts=True), True)
+        seen = np.flatnonzero(total)
+        yield rows(seen, total[seen], False)
 
-    summed = texts.mapInArrow(run, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES**ORDER, dtype=np.int64)
-    counts[summed["item"].to_numpy(dtype=np.int64)] = summed["n"]
-    return counts.reshape((CLASSES,) * ORDER)
+    return texts.mapInArrow(run, "item long, word boolean, n long").groupBy("word", "item").agg(F.sum("n").alias("n"))
+
+
+def discounts(having: list[int]) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and more, given how many items were counted 1, 2, 3 and 4 times."""
+    having = [max(1, n) for n in having]
+    y = having[0] / (having[0] + 2 * having[1])
+    return np.array([0] + [np.clip(k - (k + 1) * y * having[k] / having[k - 1], 0.1, k - 0.1) for k in (1, 2, 3)])
 
 
 def chances(counts: np.ndarray) -> np.ndarray:
@@ -103,57 +131,105 @@ def chances(counts: np.ndarray) -> np.ndarray:
     every class.
     """
     lower = chances((counts > 0).sum(0)) if counts.ndim > 1 else np.full(len(counts), 1 / len(counts))
-    having = [max(1, np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)]
-    y = having[0] / (having[0] + 2 * having[1])
-    discounts = np.array([0] + [np.clip(k - (k + 1) * y * having[k] / having[k - 1], 0.1, k - 0.1) for k in (1, 2, 3)])
-    taken = discounts[np.minimum(counts, 3)]
+    taken = discounts([np.count_nonzero(counts == k) for k in (1, 2, 3, 4)])[np.minimum(counts, 3)]
     total = counts.sum(-1, keepdims=True)
     return np.where(total > 0, (counts - taken + taken.sum(-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
 
 
-def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``perplexity`` and ``rejected``, whether it is above the limit of the document's language.
+def perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in ``ids``, so that fewer texts are shuffled.
 
-    A text that is missing or empty has no perplexity and is not rejected.
-    ``docs`` has text and lang; its other columns stay, but columns of the two
-    new names are replaced.
+    The bits of all ids make up one megabyte, whatever their number.
+    """
+    place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    bits = ids.groupBy(F.bitmap_bucket_number(place()).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place())).alias("_bits"))
+    at = F.bitmap_bit_position(place())
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0
+    return docs.withColumn("_bucket", F.bitmap_bucket_number(place())).join(F.broadcast(bits), "_bucket").where(there).select(*docs.columns)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 1.1) -> DataFrame:
+    """``doc_id``, ``lang``, ``perplexity`` of each document, and ``rejected``, whether it is above its language's limit.
+
+    The model learns from all documents that ``labels`` (doc_id, quality) marks
+    with quality 1.  A language's limit is ``margin`` times the ``quantile`` of
+    the perplexity of its trusted documents.  The limit over all of them serves
+    languages with fewer than 30 trusted documents.  Without any trusted text
+    nothing is rejected.
+
+    ``docs`` has doc_id, text and lang; other columns are ignored.  A text that
+    is missing or empty has no perplexity and is not rejected.  Rows that share
+    a doc_id are judged together and give one row.
     """
-    kept = [f for f in docs.schema if f.name not in ("perplexity", "rejected")]
-    schema = StructType([*kept, StructField("perplexity", DoubleType()), StructField("rejected", BooleanType())])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        model = shared.value
-        numbers, sizes = ngrams([t or "" for t in part.column("text").to_pylist()])
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        perplexity = 2 ** (np.bincount(text, model.bits[numbers], minlength=len(sizes)) / np.maximum(sizes, 1))
-        limits = np.array([model.limits.get(lang, model.others) for lang in part.column("lang").to_pylist()])
-        rejected = (sizes > 0) & (perplexity > limits)
+    spark = docs.sparkSession
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    texts = perhaps_in(id_and_text(docs), trusted).join(trusted.hint("merge"), "doc_id", "left_semi").select("text")
+    counts = saved(count_texts(texts))
+    vocabulary = counts.where("word").select("item", "n")
+
+    trigrams = counts.where("not word").toPandas()
+    table = np.zeros(CLASSES**ORDER, dtype=np.int64)
+    table[trigrams["item"].to_numpy(dtype=np.int64)] = trigrams["n"]
+    bits = -np.log2(chances(table.reshape((CLASSES,) * ORDER))).ravel().astype(np.float32)
+    sizes = vocabulary.agg(F.sum("n"), *(F.count_if(F.least("n", F.lit(top)) == k) for k, top in ((1, 5), (2, 5), (3, 5), (4, 5))), F.count("*")).head()
+    total, kinds = sizes[0] or 1, sizes[5]
+    taken = discounts(list(sizes[1:5]))
+    spelt = (taken[1] * sizes[1] + taken[2] * sizes[2] + taken[3] * (kinds - sizes[1] - sizes[2])) / total if kinds else 1.0
+    frequent = vocabulary.orderBy(F.desc("n"), "item").limit(FREQUENT_WORDS).toPandas().sort_values("item")
+    model = spark.sparkContext.broadcast((bits, frequent["item"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64)))
+
+    def gain(n: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Bits that a word in ``n`` texts saves against one that must be spelt."""
+        return np.log2(1 + (n - taken[np.minimum(n, 3)]) / total / spelt * 2 ** np.minimum(spelling, 1000))
+
+    def score(part: pa.RecordBatch) -> pa.RecordBatch:
+        bits, known, n = model.value
+        letters = Letters(part.column("text").to_pylist())
+        numbers = letters.trigrams()
+        sums = np.concatenate([[0], np.cumsum(np.where(numbers >= 0, bits[numbers], 0), dtype=np.float64)])
+        words, text, starts, ends = letters.words()
+        spelling = sums[ends] - sums[starts]
+        at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
+        found = known[at] == words if len(known) else np.zeros(len(words), dtype=bool)
+        texts = len(letters.sizes)
+        every = sums[letters.ends] - sums[letters.starts] - np.log2(spelt) * np.bincount(text, minlength=texts)
+        saves = lambda less: np.bincount(text[found], gain(n[at[found]] - less, spelling[found]), minlength=texts)
+        rare = np.flatnonzero(~found)
+        ids = part.column("doc_id")
         return pa.record_batch(
-            [*(part.column(f.name) for f in kept), pa.array(perplexity, mask=sizes == 0), pa.array(rejected)], names=schema.names
+            [
+                pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]),
+                pa.concat_arrays([part.column("lang"), pa.nulls(len(rare), part.column("lang").type)]),
+                pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(words[rare])]),
+                pa.array(np.concatenate([letters.sizes, np.zeros(len(rare), dtype=np.int64)])),
+                pa.array(np.concatenate([every - saves(0), spelling[rare]])),
+                pa.array(np.concatenate([every - saves(1), np.zeros(len(rare))])),
+            ],
+            names=["doc_id", "lang", "item", "size", "bits", "unseen"],
         )
 
-    return map_parts(docs.select(*(f"`{f.name}`" for f in kept)), work, schema)
-
-
-def train(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 1.1) -> QualityModel:
-    """Learn from all documents that ``labels`` (doc_id, quality) marks with quality 1.
-
-    A language's limit is ``margin`` times the ``quantile`` of the perplexity of
-    its trusted documents.  The limit over all of them serves languages with
-    fewer than 30 trusted documents.  Without any trusted text nothing is
-    rejected.
-    """
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    counts = count_ngrams(id_and_text(docs).join(trusted.hint("merge"), "doc_id", "left_semi").select("text"))
-    model = QualityModel(-np.log2(chances(counts)).ravel().astype(np.float32))
-    scored = judge(docs.select("doc_id", "text", "lang"), model).select("doc_id", "lang", "perplexity")
-    limit = (F.percentile_approx("perplexity", quantile) * margin).alias("limit")
-    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
-    rows = known.rollup("lang").agg(limit, F.count("*").alias("n"), F.grouping("lang").alias("every")).where(f"every = 1 or n >= {LEAST_DOCUMENTS}").collect()
-    for row in rows:
-        if row["every"]:
-            model.others = row["limit"] or model.others
-        elif row["lang"] is not None:
-            model.limits[row["lang"]] = row["limit"]
-    return model
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = map_parts(id_and_text(docs, F.col("lang").cast("string")), score, f"doc_id {kind}, lang string, item long, size long, bits double, unseen double")
+    # A document's own row has no word; a random key spreads such rows over the join.
+    rows = scored.withColumn("_own", F.col("item").isNull()).withColumn("item", F.coalesce("item", F.xxhash64("doc_id")))
+    joined = rows.join(vocabulary.withColumn("_own", F.lit(False)), ["item", "_own"], "left").where("_own or n is not null")
+
+    def saving(n: Column) -> Column:
+        off = F.when(n >= 3, float(taken[3])).when(n == 2, float(taken[2])).when(n == 1, float(taken[1])).otherwise(0.0)
+        return F.log2(1 + (n - off) / float(total) / float(spelt) * F.pow(F.lit(2.0), F.least("bits", F.lit(1000.0))))
+
+    of = lambda own, n: F.sum(F.when(F.col("_own"), F.col(own)).otherwise(-saving(n)))
+    perplexity = lambda own, n: F.pow(F.lit(2.0), F.try_divide(of(own, n), F.sum("size")))
+    sums = joined.groupBy("doc_id").agg(
+        F.max("lang").alias("lang"), perplexity("bits", F.col("n")).alias("seen"), perplexity("unseen", F.col("n") - 1).alias("unseen")
+    )
+    known = sums.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    judged = saved(known.select("doc_id", "lang", "trusted", F.when(F.col("trusted"), F.col("unseen")).otherwise(F.col("seen")).alias("perplexity")))
+
+    limit = (F.percentile_approx("perplexity", quantile) * margin).alias("_limit")
+    good = judged.where("trusted and perplexity is not null")
+    limits = good.where("lang is not null").groupBy("lang").agg(limit, F.count("*").alias("_n")).where(f"_n >= {LEAST_DOCUMENTS}").drop("_n")
+    others = good.agg(limit).head()[0]
+    above = F.col("perplexity") > F.coalesce("_limit", F.lit(others).cast("double"))
+    return judged.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", F.coalesce(above, F.lit(False)).alias("rejected"))

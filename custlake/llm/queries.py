@@ -76,9 +76,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is rejected for it."""
-    docs = _documents(spark, folder)
-    model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.judge(docs, model).select("doc_id", "lang", "perplexity", "rejected")
+    return quality.judge_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
