@@ -164,7 +164,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, ma
     """
     spark = docs.sparkSession
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    texts = perhaps_in(id_and_text(docs), trusted).join(trusted.hint("merge"), "doc_id", "left_semi").select("text")
+    # An inner join, as Spark would move a semi join before the filter.
+    texts = perhaps_in(id_and_text(docs), trusted).join(trusted.hint("merge"), "doc_id").select("text")
     counts = saved(count_texts(texts))
     vocabulary = counts.where("word").select("item", "n")
 
@@ -232,4 +233,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, ma
     limits = good.where("lang is not null").groupBy("lang").agg(limit, F.count("*").alias("_n")).where(f"_n >= {LEAST_DOCUMENTS}").drop("_n")
     others = good.agg(limit).head()[0]
     above = F.col("perplexity") > F.coalesce("_limit", F.lit(others).cast("double"))
-    return judged.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", F.coalesce(above, F.lit(False)).alias("rejected"))
+    # There is a row per language.
+    return judged.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", F.coalesce(above, F.lit(False)).alias("rejected"))
