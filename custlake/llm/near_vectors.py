@@ -2,8 +2,9 @@
 
 The distinct vectors of a label are dealt to shards of bounded size.  Each shard
 builds a hierarchical navigable small-world graph of its own vectors, and every
-vector of the label is looked up in every shard.  All lookups of a shard advance
-together, one array operation a step.  A lookup keeps its best finds in a beam;
+vector of the label is looked up in every shard.  The lookups come in blocks of a
+few shards' vectors, so a task holds one shard and one block, however large the
+label is.  All lookups of a task advance together, one array operation a step.  A lookup keeps its best finds in a beam;
 the beams are widened until an audit against exact products finds nearly all
 links, and a vector with more links than the widest beam holds is compared with
 the whole shard.
@@ -11,6 +12,8 @@ the whole shard.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from custlake.llm.components import connected_components, saved
 from custlake.llm.similar_sets import spanning_links
 
 SHARD = 4000
+SHARDS_PER_BLOCK = 4
 NEIGHBOURS = 16
 WIDEST = 256
 AUDITED = 100
@@ -118,14 +122,16 @@ class Graph:
         return self._walk(self.layers[0][1], queries, entry, width)
 
 
-def links_in_shard(members: np.ndarray, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, member) of unit vectors whose product is at least ``least``; a vector meets itself too."""
+def links_in_shard(members: np.ndarray, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, member) of unit vectors whose product is at least ``least``; a vector meets itself too.
+
+    They come in portions, as near copies may make a pair of every query and member.
+    """
     graph = Graph(members)
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     truth = (queries[audited] @ members.T >= least).sum(1)
     width = 2 * NEIGHBOURS
     waiting = np.arange(len(queries))
-    left, right = [], []
     while len(waiting) and width <= WIDEST:
         full = []
         passed = 0
@@ -143,16 +149,31 @@ def links_in_shard(members: np.ndarray, queries: np.ndarray, least: float, recal
         if passed < recall * np.minimum(known, width).sum():
             width *= 2
             continue
-        left += [r[0] for r in results]
-        right += [r[1] for r in results]
+        yield from results
         waiting = np.concatenate(full)
         width *= 2
     for low in range(0, len(waiting), 500):  # more links than the widest beam, or an audit that never passed
         own = waiting[low : low + 500]
         row, column = np.nonzero(queries[own] @ members.T >= least)
-        left.append(own[row])
-        right.append(column)
-    return np.concatenate(left), np.concatenate(right)
+        yield own[row], column
+
+
+def deal(distinct: DataFrame) -> DataFrame:
+    """The rows of every task: those of one ``shard`` (``member``) and those looked up in it, of one ``block`` (``lookup``).
+
+    ``distinct`` has label, embedding, first (an id) and copies.
+    """
+    space = ["label", F.size("embedding").alias("dimensions")]
+    shards = distinct.groupBy(*space).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
+    placed = distinct.withColumn("dimensions", F.size("embedding")).join(F.broadcast(shards) if shards.count() < 10_000 else shards, ["label", "dimensions"])
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("first"), "shards").cast("int"))
+    block_of = lambda shard: F.floor(shard / SHARDS_PER_BLOCK).cast("int")
+    task = lambda shard, block, member, lookup: F.struct(shard.alias("shard"), block.alias("block"), member.alias("member"), lookup.alias("lookup"))
+    own, own_block = F.col("own"), block_of(F.col("own"))
+    looked_up = F.transform(F.sequence(F.lit(0), F.col("shards") - 1), lambda shard: task(shard, own_block, shard == own, F.lit(True)))
+    other_blocks = F.filter(F.sequence(F.lit(0), block_of(F.col("shards") - 1)), lambda block: block != own_block)
+    met = F.transform(other_blocks, lambda block: task(own, block, F.lit(True), F.lit(False)))
+    return placed.select("label", "dimensions", "first", "copies", "embedding", F.inline(F.concat(looked_up, met)))
 
 
 def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
@@ -174,34 +195,31 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0
     usable = vectors.where(F.coalesce(sound, F.lit(False)))
     # Equal vectors are looked up once, and count for all of them.
     distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-    space = ["label", F.size("embedding").alias("dimensions")]
-    shards = distinct.groupBy(*space).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
-    placed = distinct.withColumn("dimensions", F.size("embedding")).join(F.broadcast(shards) if shards.count() < 10_000 else shards, ["label", "dimensions"])
-    own = F.pmod(F.xxhash64("first"), "shards").cast("int")
-    lookups = placed.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    lookups = lookups.select("label", "dimensions", "shard", "first", "copies", "embedding", (F.col("own") == F.col("shard")).alias("member"))
 
     def compare(rows: pa.Table) -> pa.Table:
         embedding = rows.column("embedding").combine_chunks()
         values = embedding.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
         values /= np.sqrt((values * values).sum(1, keepdims=True))
         ids, copies = rows.column("first").to_numpy(), rows.column("copies").to_numpy()
-        member = np.flatnonzero(rows.column("member").to_numpy(zero_copy_only=False))
-        if not len(member):
+        member, lookup = (np.flatnonzero(rows.column(c).to_numpy(zero_copy_only=False)) for c in ("member", "lookup"))
+        if not len(member) or not len(lookup):
             return pa.table({"a": ids[:0], "b": ids[:0], "links": copies[:0]})
-        left, right = links_in_shard(values[member], values, least, recall)
-        right = member[right]
-        other = left != right
-        left, right = left[other], right[other]
-        count = np.bincount(left, copies[right], minlength=len(ids)).astype(np.int64)
         order = np.argsort(ids, kind="stable")
         rank = np.empty(len(ids), dtype=np.int64)
         rank[order] = np.arange(len(ids))
-        label = spanning_links(rank[left], rank[right], len(ids))[rank]
+        count = np.zeros(len(ids), dtype=np.int64)
+        label = np.arange(len(ids))
+        for left, right in links_in_shard(values[member], values[lookup], least, recall):
+            left, right = lookup[left], member[right]
+            other = left != right
+            left, right = left[other], right[other]
+            count += np.bincount(left, copies[right], minlength=len(ids)).astype(np.int64)
+            label = spanning_links(np.r_[np.arange(len(ids)), rank[left]], np.r_[label, rank[right]], len(ids))
+        label = label[rank]
         linked = (count > 0) | (ids[order][label] != ids)
         return pa.table({"a": ids[linked], "b": ids[order][label][linked], "links": count[linked]})
 
-    found = saved(lookups.groupBy("label", "dimensions", "shard").applyInArrow(compare, "a long, b long, links long"))
+    found = saved(deal(distinct).groupBy("label", "dimensions", "shard", "block").applyInArrow(compare, "a long, b long, links long"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     classes = distinct.join(counts, "first", "left").join(components, "first", "left").select(
