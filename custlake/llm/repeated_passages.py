@@ -12,7 +12,10 @@ text.  So stretches, described by two hashes, are sorted by anchor:
 * a stretch equal to an earlier one is a repeat as a whole;
 * an anchor seen in only one kind of stretch has no repeats;
 * the few anchors with several kinds of stretches, at the edges of what was
-  copied, go through a suffix array of the stretches' text.
+  copied, go through a suffix array of the stretches' text;
+* if an anchor has too many kinds of stretches for one array, as a common line in
+  ever different surroundings has, its strings are dealt out one by one, by their
+  own hash, and equal ones meet in a suffix array of their own.
 """
 
 from __future__ import annotations
@@ -142,18 +145,27 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     sorted_out = saved(in_order.mapInArrow(compare, "anchor long, doc_id long, start long, n long, doubtful long"))
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+        """The text of doubtful stretches; those of a crowded anchor come as single strings, with their hash for an anchor."""
         rows = []
         for doc_id, text, places in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
             data = text.encode()
+            own = Pieces(np.frombuffer(data, dtype=np.uint8)).windows(length).view(np.int64) if any(p["crowded"] for p in places) else None
             for p in places:
-                if p["start"] + p["n"] + length - 1 <= len(data):
+                if p["start"] + p["n"] + length - 1 > len(data):
+                    continue
+                if p["crowded"]:
+                    rows += [(int(own[k]), doc_id, k, data[k : k + length]) for k in range(p["start"], p["start"] + p["n"])]
+                else:
                     rows.append((p["anchor"], doc_id, p["start"], data[p["start"] : p["start"] + p["n"] + length - 1]))
         columns = list(zip(*rows)) or [[]] * 4
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "doc_id", "start", "piece"])
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor; whole anchors are sorted together until there is enough text for one array."""
+        """Rows come in order of anchor, doc_id and start; whole anchors are sorted together until there is enough text for one array.
+
+        An anchor that fills an array alone is that of one string; its first place stands for it in the next array.
+        """
         held: list[pa.RecordBatch] = []
         size = 0
 
@@ -163,24 +175,33 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 found = repeated_strings(np.stack([rows.column(c).to_numpy() for c in ("doc_id", "start")], 1), rows.column("piece").to_pylist(), length)
             return pa.record_batch([pa.array(found[:, k].astype(np.int64)) for k in range(3)], names=["doc_id", "start", "n"])
 
-        for batch in parts(batches, "piece"):
+        for batch in parts(batches, "piece", SORTED_BYTES >> 3):
             held.append(batch)
             size += batch.column("piece").nbytes
             if size >= SORTED_BYTES:
                 rows = pa.Table.from_batches(held)
                 anchors = rows.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchors, anchors[-1]))
+                yield result(rows.slice(0, whole) if whole else rows)
                 if whole:
-                    yield result(rows.slice(0, whole))
-                    held = rows.slice(whole).to_batches()
-                    size = sum(b.column("piece").nbytes for b in held)
+                    rows = rows.slice(whole)
+                else:
+                    first: dict[bytes, int] = {}
+                    for k, piece in enumerate(rows.column("piece").to_pylist()):
+                        first.setdefault(piece, k)
+                    rows = rows.take(list(first.values()))
+                held = rows.to_batches()
+                size = sum(b.column("piece").nbytes for b in held)
         if held:
             yield result(pa.Table.from_batches(held))
 
-    place = F.struct("anchor", "start", "n")
-    doubtful = sorted_out.where("doubtful = 1").distinct().groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    # A stretch has less than 2 * length bytes, so all stretches of any other anchor fit one array.
+    doubtful = sorted_out.where("doubtful = 1").distinct()
+    crowded = doubtful.groupBy("anchor").count().where(F.col("count") > SORTED_BYTES // (2 * length + 4)).select("anchor", F.lit(True).alias("crowded"))
+    place = F.struct("anchor", "start", "n", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    doubtful = doubtful.join(crowded, "anchor", "left").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
     cut_out = map_parts(docs.join(doubtful.hint("merge"), "doc_id"), cut, "anchor long, doc_id long, start long, piece binary")
-    edges = cut_out.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_suffixes, "doc_id long, start long, n long")
+    edges = cut_out.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(sort_suffixes, "doc_id long, start long, n long")
     return sorted_out.where("doubtful = 0").select("doc_id", "start", "n").union(edges)
 
 
