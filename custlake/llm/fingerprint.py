@@ -6,10 +6,10 @@ not matter, and a paragraph is inserted or deleted by adding or subtracting its
 vector.
 
 The vector has two parts.  Four numbers modulo 2**64 tell equal multisets from
-unequal ones.  Eight levels of 32 numbers modulo 2**8 tell how alike two unequal
+unequal ones.  26 levels of 32 numbers modulo 2**8 tell how alike two unequal
 ones are: each run changes one number of a level, and takes part in each level
 with half the chance of the one before, so that some level always shows how many
-runs differ.
+runs differ: the last one is not full before 2**31 runs, more than a text can have.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from custlake.llm.batches import parts
 from custlake.llm.hashing import Pieces, mix
 
 WORDS_PER_RUN = 4
-EQUAL, LEVELS, SLOTS = 4, 8, 32
+EQUAL, LEVELS, SLOTS = 4, 26, 32
+LEVELS_PER_HASH = 12  # each takes five bits
 LAYOUT = np.dtype([("runs", "<u4"), ("equal", "<u8", EQUAL), ("levels", "u1", (LEVELS, SLOTS))])
 # Numbers of differing runs among which the likeliest is chosen.
-DIFFERENT = np.r_[0.0, np.geomspace(1, 2e5, 160)]
+DIFFERENT = np.r_[0.0, np.geomspace(1, 2.0**32, 290)]
 
 
 def sums(texts: list[bytes]) -> np.ndarray:
@@ -52,10 +53,13 @@ def sums(texts: list[bytes]) -> np.ndarray:
     for k in range(EQUAL):
         out["equal"][text[first], k] = np.add.reduceat(mix(hashes, k + 1), first)
     value = (mix(hashes, 6) & np.uint64(255)) | np.uint64(1)
-    chance, slot = mix(hashes, 7), mix(hashes, 8)
+    chance = mix(hashes, 7)
+    inside = np.arange(len(hashes))
     for level in range(LEVELS):
-        inside = np.flatnonzero(chance & np.uint64((1 << level) - 1) == 0)
-        place = text[inside] * SLOTS + ((slot[inside] >> np.uint64(5 * level)) & np.uint64(SLOTS - 1)).astype(np.int64)
+        inside = inside[chance[inside] & np.uint64((1 << level) - 1) == 0]
+        if level % LEVELS_PER_HASH == 0:
+            slot = mix(hashes, 8 + level // LEVELS_PER_HASH)
+        place = text[inside] * SLOTS + ((slot[inside] >> np.uint64(5 * (level % LEVELS_PER_HASH))) & np.uint64(SLOTS - 1)).astype(np.int64)
         total = np.bincount(place, value[inside].astype(float), minlength=len(texts) * SLOTS)
         out["levels"][:, level] = (total.astype(np.int64) % 256).reshape(-1, SLOTS)
     return out
