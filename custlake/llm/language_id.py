@@ -34,7 +34,7 @@ class LanguageModels:
 def letter_numbers(texts: list[str], letter_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the texts' letters, with one 0 for what lies between words, and the text that each belongs to."""
     points = np.frombuffer("\n".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    numbers = letter_of[np.minimum(points, len(letter_of) - 1)]
+    numbers = letter_of[points]
     # Lower-casing may lengthen a text, so its letters are found again by its own length.
     sizes = [len(t.lower()) + 1 for t in texts]
     text = np.repeat(np.arange(len(texts)), sizes)
@@ -97,9 +97,8 @@ def train(docs: DataFrame, letters: int = 20_000, passages: int = 200) -> Langua
     for row in chosen.select("lang", middle.alias("text"), "doc_id").orderBy(F.xxhash64("doc_id")).collect():
         texts[row["lang"]].append(row["text"])
     points = np.frombuffer("".join(t for each in texts.values() for t in each).lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    seen, count = np.unique(points[points < 0xFFFF], return_counts=True)
-    letter_of = np.array([chr(p).isalpha() for p in range(0x10000)]).astype(np.uint8)
-    letter_of[0xFFFF] = 1
+    seen, count = np.unique(points, return_counts=True)
+    letter_of = np.array([chr(p).isalpha() for p in range(0x110000)]).astype(np.uint8)
     common = [p for p in seen[np.argsort(-count, kind="stable")] if letter_of[p]][:LETTERS]
     letter_of[common] = np.arange(2, len(common) + 2)
     tables = [suffix_automaton(letter_numbers(texts[lang], letter_of)[0][:letters].tolist(), LETTERS + 2) for lang in languages]
