@@ -122,14 +122,21 @@ class Graph:
         return self._walk(self.layers[0][1], queries, entry, width)
 
 
-def links_in_shard(members: np.ndarray, queries: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def links_in_shard(members: np.ndarray, queries: np.ndarray, itself: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, member) of unit vectors whose product is at least ``least``; a vector meets itself too.
 
     They come in portions, as near copies may make a pair of every query and member.
+    ``itself`` is each query's own place among the members, or -1.  The audit leaves
+    that match out, and counts the nearest other member of a query without links.
     """
     graph = Graph(members)
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = (queries[audited] @ members.T >= least).sum(1)
+    exact = queries[audited] @ members.T
+    inside = np.flatnonzero(itself[audited] >= 0)
+    exact[inside, itself[audited[inside]]] = -2
+    nearest = exact.max(1, initial=-2)
+    bar = np.where(nearest >= least, least, nearest) - 1e-12  # the same product may be rounded in two ways
+    truth = ((exact >= bar[:, None]) & (exact > -1.5)).sum(1)
     width = 2 * NEIGHBOURS
     waiting = np.arange(len(queries))
     while len(waiting) and width <= WIDEST:
@@ -140,13 +147,16 @@ def links_in_shard(members: np.ndarray, queries: np.ndarray, least: float, recal
             own = waiting[low : low + 1000]
             found, product = graph.search(queries[own], width)
             near = (product >= least) & (found >= 0)
-            passed += near.sum(1)[np.isin(own, audited)].sum()
+            row = np.flatnonzero(np.isin(own, audited))
+            at = np.searchsorted(audited, own[row])
+            other = (found[row] >= 0) & (found[row] != itself[own[row], None])
+            passed += np.minimum((other & (product[row] >= bar[at, None])).sum(1), np.minimum(truth[at], width - 1)).sum()
             full.append(own[near.all(1)])
             near[near.all(1)] = False
             row, column = np.nonzero(near)
             results.append((own[row], found[row, column]))
         known = truth[np.isin(audited, waiting)]
-        if passed < recall * np.minimum(known, width).sum():
+        if passed < recall * np.minimum(known, width - 1).sum():
             width *= 2
             continue
         yield from results
@@ -209,7 +219,9 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0
         rank[order] = np.arange(len(ids))
         count = np.zeros(len(ids), dtype=np.int64)
         label = np.arange(len(ids))
-        for left, right in links_in_shard(values[member], values[lookup], least, recall):
+        place = np.full(len(ids), -1)
+        place[member] = np.arange(len(member))
+        for left, right in links_in_shard(values[member], values[lookup], place[lookup], least, recall):
             left, right = lookup[left], member[right]
             other = left != right
             left, right = left[other], right[other]
