@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm import byte_bpe, fingerprint, language_id, near_vectors, packing, personal_data, quality, repeated_passages, similar_sets, toxicity
+from custlake.llm import byte_bpe, curriculum, fingerprint, language_id, near_vectors, packing, personal_data, quality, repeated_passages, similar_sets, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +105,12 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_linked(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of the same label linked where their cosine is at least 0.93."""
     return near_vectors.link_near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.93)
+
+
+# Sources weigh 5, 2 and 1 on average: the heaviest lead at first, and the lighter ones gain in the course of training.
+SOURCE_SCHEDULES = [[(0, 6), (1, 4)], [(0, 1.5), (1, 2.5)], [(0, 0.5), (1, 1.5)]]
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source, each used three times at most, in order of their first use."""
+    return curriculum.mix_sources(_documents(spark, folder), SOURCE_SCHEDULES, most_repeats=3)
