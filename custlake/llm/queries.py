@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm import byte_bpe, curriculum, fingerprint, language_id, near_vectors, packing, personal_data, quality, repeated_passages, similar_sets, toxicity
+from custlake.llm import byte_bpe, curriculum, fingerprint, language_id, near_vectors, packing, personal_data, quality, repeated_passages, similar_sets, token_alignment, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +114,9 @@ SOURCE_SCHEDULES = [[(0, 6), (1, 4)], [(0, 1.5), (1, 2.5)], [(0, 0.5), (1, 1.5)]
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents mixed by source, each used three times at most, in order of their first use."""
     return curriculum.mix_sources(_documents(spark, folder), SOURCE_SCHEDULES, most_repeats=3)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    aligned = token_alignment.aligned_documents(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
