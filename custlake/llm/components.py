@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from custlake.session import checkpoint_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and read it back.
 
     Later steps then start from the files, also after executors are lost.  The
     files stay until the checkpoint folder is cleared.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 

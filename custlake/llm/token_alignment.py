@@ -13,6 +13,7 @@ corpus is: their counts fit into memory, and can be sent to every task.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,14 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.batches import id_and_text, map_parts
+from custlake.llm.batches import id_and_text, map_parts, parts
 from custlake.llm.components import saved
-from custlake.llm.memo import kept
+from custlake.llm.memo import forget, kept
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Ids of each tokenizer, and for every token whether a group ends with it.
-ALIGNED = "doc_id long, a array<int>, a_ends array<boolean>, b array<int>, b_ends array<boolean>"
-FLAT_TOKENS = 1 << 20
+SPACES = re.compile(r"\s \s")
+# For every token a little-endian unsigned 32-bit integer: twice its id, plus one if a group ends with it.
+ALIGNED = "doc_id long, a binary, b binary"
+COUNTED = 4 << 20
+MOST_WORDS = 300_000
 NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
 
@@ -57,22 +60,53 @@ class Tokenizers:
         for token, i in byte_level.items():
             a_bytes[i] = token
         self.a_bytes = pa.array(a_bytes, pa.binary())
-        self.b_bytes = pa.array([self._piece(i) for i in range(self.b.get_piece_size())], pa.binary())
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = pa.array([self._piece(i) for i in range(len(pieces))], pa.binary())
+        self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
+        self.known: dict[str, int] = {}
+        self.ids: list[pa.ListArray | None] = [None, None]
+        self.sound = np.empty(0, dtype=bool)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+    def words(self, text: str) -> list[str]:
+        """A text cut at spaces where no token of either tokenizer reaches across; each part stands for a space and itself."""
+        if not text:
+            return []
+        plain = self.by_word and "  " not in f" {text} " and not SPACES.search(text)
+        return text.split(" ") if plain else [text]
+
+    def learn(self, words: set[str]) -> None:
+        """Encode words not seen before; when too many are known, all are forgotten."""
+        new = list(words - self.known.keys())
+        if len(new) + len(self.known) > MOST_WORDS:
+            self.known, self.ids, self.sound = {}, [None, None], np.empty(0, dtype=bool)
+            new = list(words)
+        raw = pa.array([b" " + w.encode() for w in new], pa.binary())
+        encoded = [self.a.encode_ordinary(" " + w) for w in new], self.b.encode(new, num_threads=1)
+        sound = np.ones(len(new), dtype=bool)
+        for side, token_bytes in enumerate((self.a_bytes, self.b_bytes)):
+            ids = pa.array(encoded[side], pa.list_(pa.int32()))
+            sound &= pc.equal(raw, written(ids, token_bytes)).to_numpy(zero_copy_only=False)
+            self.ids[side] = pa.concat_arrays([self.ids[side], ids]) if self.known else ids
+        self.sound = np.r_[self.sound, sound]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+
+    def encode(self, texts: list[str]) -> list[pa.ListArray]:
         """Ids of each text, with a space put before it; a text that either tokenizer changes has none."""
-        a = [self.a.encode_ordinary(" " + t) if t else [] for t in texts]
-        b = self.b.encode(texts, num_threads=1)
-        raw = pa.array([b" " + t.encode() if t else b"" for t in texts], pa.binary())
-        as_lists = lambda ids: pa.array(ids, pa.list_(pa.int32()))
-        lists = as_lists(a), as_lists(b)
-        same = [pc.equal(raw, written(ids, table)) for ids, table in zip(lists, (self.a_bytes, self.b_bytes))]
-        sound = pc.and_(*same).to_pylist()
-        return lists if all(sound) else tuple(as_lists([x if ok else [] for x, ok in zip(ids, sound)]) for ids in (a, b))
+        split = [self.words(t) for t in texts]
+        words = [w for own in split for w in own]
+        self.learn(set(words))
+        numbers = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        sizes = np.array([*map(len, split)], dtype=np.int64)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        changed = np.bincount(text[~self.sound[numbers]], minlength=len(texts)) > 0
+        numbers, sizes = numbers[~changed[text]], np.where(changed, 0, sizes)
+        ends = pa.array(np.cumsum(np.r_[0, sizes]))
+        by_word = [ids.take(pa.array(numbers)) for ids in self.ids]
+        return [pa.ListArray.from_arrays(ids.offsets.take(ends), ids.values) for ids in by_word]
 
 
 def written(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
@@ -89,12 +123,12 @@ def token_ends(ids: pa.ListArray, lengths: pa.Array) -> pa.Table:
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """The tokens of every text by both tokenizers, and where both end one: doc_id, a, a_ends, b, b_ends.
+    """The tokens of every text by both tokenizers, and where both end one: doc_id, a, b.
 
-    ``a`` holds the ids of a byte-level BPE, ``b`` those of a piece model with byte
-    fallback.  Both read the text with a space before it, and special tokens as
-    plain text.  ``a_ends`` and ``b_ends`` tell of each token whether it is the
-    last of its group; the groups of both correspond in order.
+    ``a`` holds the tokens of a byte-level BPE, ``b`` those of a piece model with byte
+    fallback.  Both read the text with a space before it, and special tokens as plain
+    text.  Each token is a little-endian unsigned 32-bit integer: twice its id, plus
+    one if it is the last of its group.  The groups of both correspond in order.
 
     A missing or empty text, and one that a tokenizer does not give back byte by
     byte, has no tokens.  Every row gives one row; columns other than doc_id and
@@ -111,29 +145,24 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
         common = ends[0].join(ends[1], ["row", "end"], join_type="inner", right_suffix="_b", use_threads=False)
         columns = [part.column("doc_id")]
         for ids, places in ((a, common["token"]), (b, common["token_b"])):
-            last = np.zeros(len(ids.values), dtype=bool)
-            last[places.to_numpy()] = True
-            columns += [ids, pa.ListArray.from_arrays(ids.offsets, pa.array(last))]
-        return pa.record_batch(columns, names=["doc_id", "a", "a_ends", "b", "b_ends"])
+            tokens = 2 * ids.values.to_numpy().astype("<u4")
+            tokens[places.to_numpy()] += 1
+            bounds = 4 * ids.offsets.to_numpy()
+            columns.append(pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)]))
+        return pa.record_batch(columns, names=["doc_id", "a", "b"])
 
     return map_parts(id_and_text(docs), align, ALIGNED, keeps=True)
 
 
-def token_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of aligned documents into parts of about ``FLAT_TOKENS`` tokens, or one longer document."""
-    for batch in batches:
-        ends = batch.column("a").offsets.to_numpy()
-        at = 0
-        while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(ends, ends[at] + FLAT_TOKENS, "right")) - 1)
-            yield batch.slice(at, end - at)
-            at = end
+class Tokens:
+    """One side of aligned documents: ids, whether a group ends with each, and where the documents begin."""
 
-
-def _linked(part: pa.RecordBatch) -> pa.Table:
-    """The two ids of every link."""
-    ids = [part.column(c).flatten().filter(part.column(f"{c}_ends").flatten()) for c in "ab"]
-    return pa.table(ids, names=["a", "b"])
+    def __init__(self, column: pa.BinaryArray):
+        _, offsets, data = column.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int32)[column.offset : column.offset + len(column) + 1]
+        values = np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]].view("<u4").astype(np.int64)
+        self.ids, self.last, self.first = values >> 1, (values & 1).astype(bool), (bounds - bounds[0]) // 4
+        self.linked = self.ids[self.last]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -141,14 +170,15 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for part in token_parts(batches):
-            own = _linked(part)
-            own = own.append_column("n", pa.array(np.ones(len(own), dtype=np.int64)))
+        forget()
+        for part in parts(batches, "a", COUNTED):
+            a, b = (Tokens(part.column(c)).linked for c in "ab")
+            own = pa.table({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": np.ones(len(a), dtype=np.int64)})
             both = pa.concat_tables([total, own])
             total = both.group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(["a", "b", "n"])
         yield from total.to_batches()
 
-    links = aligned.select("a", "a_ends", "b", "b_ends").mapInArrow(count, "a int, b int, n long")
+    links = aligned.select("a", "b").mapInArrow(count, "a int, b int, n long")
     return links.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
@@ -159,19 +189,16 @@ def id_texts(bits: int) -> pa.Array:
     return pa.concat_arrays([pc.binary_join_element_wise(ids, mark, "") for mark in ",|;"])
 
 
-def _written_groups(part: pa.RecordBatch) -> pa.Array:
+def written_groups(a: Tokens, b: Tokens) -> pa.Array:
     """Each document's groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    ids = [part.column(c).flatten().to_numpy() for c in "ab"]
-    last = [part.column(f"{c}_ends").flatten().to_numpy(zero_copy_only=False) for c in "ab"]
     # Groups are numbered through all documents; each puts its tokens of a before those of b.
-    group = [np.cumsum(x) - x for x in last]
-    sizes = [np.bincount(g, minlength=last[0].sum()) for g in group]
-    place = np.r_[np.arange(len(ids[0])) + np.r_[0, np.cumsum(sizes[1])][group[0]], np.arange(len(ids[1])) + np.cumsum(sizes[0])[group[1]]]
-    bits = max(16, int(max(x.max(initial=0) for x in ids)).bit_length())
+    group = [np.cumsum(side.last) - side.last for side in (a, b)]
+    sizes = [np.bincount(g, minlength=len(a.linked)) for g in group]
+    place = np.r_[np.arange(len(a.ids)) + np.r_[0, np.cumsum(sizes[1])][group[0]], np.arange(len(b.ids)) + np.cumsum(sizes[0])[group[1]]]
+    bits = max(16, int(max(side.ids.max(initial=0) for side in (a, b))).bit_length())
     texts = np.empty(len(place), dtype=np.int64)
-    texts[place] = np.r_[ids[0] + (last[0] << np.int64(bits)), ids[1] + (last[1] * np.int64(2) << np.int64(bits))]
-    bounds = part.column("a").offsets.to_numpy() + part.column("b").offsets.to_numpy()
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), id_texts(bits).take(pa.array(texts))), "")
+    texts[place] = np.r_[a.ids + (a.last.astype(np.int64) << bits), b.ids + (b.last.astype(np.int64) << bits + 1)]
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(a.first + b.first), id_texts(bits).take(pa.array(texts))), "")
     return pc.utf8_slice_codeunits(joined, 0, -1)
 
 
@@ -191,17 +218,16 @@ def describe_alignment(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     sent = aligned.sparkSession.sparkContext.broadcast((a << 32 | b, n, most))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         keys, n, most = sent.value
-        for part in token_parts(batches):
-            links = _linked(part)
-            of_b = links["b"].to_numpy().astype(np.int64)
-            count = n[np.searchsorted(keys, links["a"].to_numpy().astype(np.int64) << 32 | of_b)]
-            ends = part.column("a_ends")
-            first_link = np.r_[0, np.cumsum(ends.flatten().to_numpy(zero_copy_only=False))][ends.offsets.to_numpy() - ends.offsets[0].as_py()]
-            within = lambda values: pa.array(np.diff(np.r_[0, np.cumsum(values)][first_link]))
-            sizes = [pc.cast(pc.list_value_length(part.column(c)), pa.int64()) for c in "ab"]
-            groups = pa.array(np.diff(first_link))
-            columns = [part.column("doc_id"), *sizes, groups, groups, within(count == most[of_b]), within(count), _written_groups(part)]
+        for part in parts(batches, "a"):
+            a, b = (Tokens(part.column(c)) for c in "ab")
+            count = n[np.searchsorted(keys, a.linked << 32 | b.linked)]
+            first_link = np.r_[0, np.cumsum(a.last)][a.first]
+            within = lambda values: np.diff(np.r_[0, np.cumsum(values)][first_link])
+            groups = np.diff(first_link)
+            numbers = [np.diff(a.first), np.diff(b.first), groups, groups, within(count == most[b.linked]), within(count)]
+            columns = [part.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in numbers), written_groups(a, b)]
             yield pa.record_batch(columns, names=NAMES)
 
     schema = ", ".join(f"{name} {'string' if name == 'groups' else 'long'}" for name in NAMES)
@@ -210,5 +236,5 @@ def describe_alignment(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """``describe_alignment`` of all documents, by the counts of their own links."""
-    aligned = saved(align_tokens(docs, byte_level_file, piece_file))
+    aligned = saved(align_tokens(docs, byte_level_file, piece_file), compression="zstd")
     return describe_alignment(aligned, count_links(aligned))
