@@ -46,7 +46,8 @@ def sums(texts: list[bytes]) -> np.ndarray:
     line = np.r_[0, np.cumsum(line_end[at])[:-1]]
     before = np.r_[0, blanks[np.flatnonzero(line_end)]][line]
     at = at[line_end[at] | ((blanks[at] - before) % WORDS_PER_RUN == 0)] + 1
-    hashes = Pieces(data).hash(np.r_[0, at[:-1]], at)
+    # The line end is no part of a run, so that a line is the same at the end of a text as elsewhere.
+    hashes = Pieces(data).hash(np.r_[0, at[:-1]], at - (data[at - 1] == 10))
     text = np.searchsorted(ends, at - 1, side="right")
     out["runs"] = np.bincount(text, minlength=len(texts))
     first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
@@ -65,6 +66,14 @@ def sums(texts: list[bytes]) -> np.ndarray:
     return out
 
 
+def combined(a: np.ndarray, b: np.ndarray, sign: int = 1) -> np.ndarray:
+    """The fingerprints of texts ``a`` with the paragraphs of ``b`` inserted, or deleted if ``sign`` is -1."""
+    out = a.copy()
+    for field in LAYOUT.names:  # whole numbers wrap around
+        out[field] = a[field] + b[field] if sign > 0 else a[field] - b[field]
+    return out
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of their runs that two texts have in common, from fingerprints alone: 1 for equal ones."""
     changed = (a["levels"] != b["levels"]).sum(2)

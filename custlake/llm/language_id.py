@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from custlake.llm.batches import id_and_text, map_parts
 
 SEGMENT = 1024
+RANGE = 1 << 60
 LETTERS = 60  # the most frequent letters get numbers of their own, from 2; 1 is any other, 0 what is no letter
 
 
@@ -75,6 +76,11 @@ def suffix_automaton(letters: list[int], width: int) -> np.ndarray:
     return table
 
 
+def share_of(wanted: int, count: int) -> int:
+    """How much of the range of hashes leaves about ``wanted`` of ``count`` documents."""
+    return min(RANGE, wanted * RANGE // max(1, count))
+
+
 def train(docs: DataFrame, letters: int = 20_000, passages: int = 200) -> LanguageModels:
     """Learn every value of ``lang`` from at most ``letters`` letters each.
 
@@ -88,8 +94,8 @@ def train(docs: DataFrame, letters: int = 20_000, passages: int = 200) -> Langua
     each = max(1, letters // passages)
     chance = F.lit(0)
     for lang in languages:
-        chance = F.when(F.col("lang") == lang, min(1_000_000, 2_000_000 * passages // counts[lang])).otherwise(chance)
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance)
+        chance = F.when(F.col("lang") == lang, F.lit(share_of(2 * passages, counts[lang]))).otherwise(chance)
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(RANGE)) < chance)
     size = F.char_length("text")
     # A passage from the middle: beginnings and ends are often headings and notices.
     middle = F.substring("text", F.greatest(F.lit(1), (size / 2).cast("int") - 2 * each), F.lit(4 * each))

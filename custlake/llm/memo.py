@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+
 MOST_WORDS = 500_000
 LONGEST = 64
 
@@ -19,8 +22,11 @@ def kept(key: str, build: Callable[[], object]) -> object:
 
 
 def forget() -> None:
-    """Free what is kept; tasks of operators that keep nothing call this first, as workers are shared."""
+    """Free what is kept, and return unused memory; tasks of operators that keep nothing call this first, as workers are shared."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
 
 
 class WordMemo(dict):

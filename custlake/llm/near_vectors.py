@@ -2,31 +2,32 @@
 
 The distinct vectors of a label are dealt to shards of bounded size.  Each shard
 builds a hierarchical navigable small-world graph of its own vectors, and every
-vector of the label is looked up in every shard.  The lookups come in blocks of a
-few shards' vectors, so a task holds one shard and one block, however large the
-label is.  All lookups of a task advance together, one array operation a step.  A lookup keeps its best finds in a beam;
-the beams are widened until an audit against exact products finds nearly all
-links, and a vector with more links than the widest beam holds is compared with
-the whole shard.
+vector of the label is looked up in every shard.  A task holds two shards, or one
+to be compared with itself, and looks each up in the other, so a link is known on
+both sides.  All lookups of a task advance together, one array operation a step.
+
+A lookup keeps its best finds in a beam.  For an audit, each graph also holds
+vectors made to be barely near enough to some of its members, and the beams are
+widened until lookups of these members find nearly all of them.  A vector with more links than the widest beam holds is
+compared with the whole shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.llm.components import connected_components, saved
+from custlake.llm.memo import forget
 from custlake.llm.similar_sets import spanning_links
 
-SHARD = 4000
-SHARDS_PER_BLOCK = 4
+SHARD = 8000
 NEIGHBOURS = 16
 WIDEST = 256
-AUDITED = 100
+AUDITED = 200
+SEARCHES = 1000
 
 
 class Graph:
@@ -49,8 +50,9 @@ class Graph:
         self._join(links, order[:done], order[:done])
         while done < len(order):
             new = order[done : 2 * done]
-            near, _ = self._walk(links, self.vectors[new], np.repeat(order[:1], len(new))[:, None], 2 * NEIGHBOURS)
-            self._join(links, new, near)
+            searches = [self.vectors[new[low : low + SEARCHES]] for low in range(0, len(new), SEARCHES)]
+            near = [self._walk(links, q, np.repeat(order[:1], len(q))[:, None], 2 * NEIGHBOURS)[0] for q in searches]
+            self._join(links, new, np.concatenate(near))
             for low in range(0, len(new), 512):  # a batch's own vectors may be each other's nearest
                 self._join(links, new[low : low + 512], new[low : low + 512])
             done += len(new)
@@ -122,68 +124,60 @@ class Graph:
         return self._walk(self.layers[0][1], queries, entry, width)
 
 
-def links_in_shard(members: np.ndarray, queries: np.ndarray, itself: np.ndarray, least: float, recall: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (query, member) of unit vectors whose product is at least ``least``; a vector meets itself too.
+def planted_links(members: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Some places among the members, and for each a vector whose cosine with the member there is just above ``least``."""
+    some = np.linspace(0, len(members) - 1, min(AUDITED, len(members))).astype(int)
+    aside = np.random.default_rng(1).normal(size=(len(some), members.shape[1]))
+    aside -= (aside * members[some]).sum(1, keepdims=True) * members[some]
+    aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-12)
+    cosine = least + 0.05 * (1 - least)
+    return some, cosine * members[some] + np.sqrt(1 - cosine * cosine) * aside
 
-    They come in portions, as near copies may make a pair of every query and member.
-    ``itself`` is each query's own place among the members, or -1.  The audit leaves
-    that match out, and counts the nearest other member of a query without links.
-    """
-    graph = Graph(members)
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    exact = queries[audited] @ members.T
-    inside = np.flatnonzero(itself[audited] >= 0)
-    exact[inside, itself[audited[inside]]] = -2
-    nearest = exact.max(1, initial=-2)
-    bar = np.where(nearest >= least, least, nearest) - 1e-12  # the same product may be rounded in two ways
-    truth = ((exact >= bar[:, None]) & (exact > -1.5)).sum(1)
+
+def width_needed(graph: Graph, some: np.ndarray, least: float, recall: float) -> int:
+    """The narrowest beam with which the vectors at ``some`` find ``recall`` of the links planted at the graph's end; over ``WIDEST`` if none does."""
+    planted = np.arange(len(graph.vectors) - len(some), len(graph.vectors))
     width = 2 * NEIGHBOURS
+    while width <= WIDEST:
+        found, product = graph.search(graph.vectors[some], width)
+        if ((found == planted[:, None]).any(1) | (product >= least).all(1)).mean() >= recall:  # a full beam is widened anyway
+            break
+        width *= 2
+    return width
+
+
+def look_up(queries: np.ndarray, members: np.ndarray, least: float, recall: float, near: np.ndarray) -> None:
+    """Mark in ``near`` (query, member) the pairs of unit vectors whose product is at least ``least``."""
+    some, planted = planted_links(members, least)
+    graph = Graph(np.concatenate([members, planted]))
     waiting = np.arange(len(queries))
+    width = width_needed(graph, some, least, recall)
     while len(waiting) and width <= WIDEST:
         full = []
-        passed = 0
-        results = []
-        for low in range(0, len(waiting), 1000):
-            own = waiting[low : low + 1000]
+        for low in range(0, len(waiting), SEARCHES):
+            own = waiting[low : low + SEARCHES]
             found, product = graph.search(queries[own], width)
-            near = (product >= least) & (found >= 0)
-            row = np.flatnonzero(np.isin(own, audited))
-            at = np.searchsorted(audited, own[row])
-            other = (found[row] >= 0) & (found[row] != itself[own[row], None])
-            passed += np.minimum((other & (product[row] >= bar[at, None])).sum(1), np.minimum(truth[at], width - 1)).sum()
-            full.append(own[near.all(1)])
-            near[near.all(1)] = False
-            row, column = np.nonzero(near)
-            results.append((own[row], found[row, column]))
-        known = truth[np.isin(audited, waiting)]
-        if passed < recall * np.minimum(known, width - 1).sum():
-            width *= 2
-            continue
-        yield from results
+            row, column = np.nonzero((product >= least) & (found >= 0) & (found < len(members)))
+            near[own[row], found[row, column]] = True
+            full.append(own[(product >= least).all(1)])
         waiting = np.concatenate(full)
         width *= 2
-    for low in range(0, len(waiting), 500):  # more links than the widest beam, or an audit that never passed
-        own = waiting[low : low + 500]
-        row, column = np.nonzero(queries[own] @ members.T >= least)
-        yield own[row], column
+    for low in range(0, len(waiting), SEARCHES):  # more links than the widest beam holds, or an audit that never passed
+        own = waiting[low : low + SEARCHES]
+        near[own] = queries[own] @ members.T >= least
 
 
 def deal(distinct: DataFrame) -> DataFrame:
-    """The rows of every task: those of one ``shard`` (``member``) and those looked up in it, of one ``block`` (``lookup``).
+    """The rows of every task: the vectors of shards ``low`` and ``high`` of a label; ``own`` is a vector's shard.
 
     ``distinct`` has label, embedding, first (an id) and copies.
     """
     space = ["label", F.size("embedding").alias("dimensions")]
     shards = distinct.groupBy(*space).agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
-    placed = distinct.withColumn("dimensions", F.size("embedding")).join(F.broadcast(shards) if shards.count() < 10_000 else shards, ["label", "dimensions"])
+    placed = distinct.withColumn("dimensions", F.size("embedding")).join(shards, ["label", "dimensions"])
     placed = placed.withColumn("own", F.pmod(F.xxhash64("first"), "shards").cast("int"))
-    block_of = lambda shard: F.floor(shard / SHARDS_PER_BLOCK).cast("int")
-    task = lambda shard, block, member, lookup: F.struct(shard.alias("shard"), block.alias("block"), member.alias("member"), lookup.alias("lookup"))
-    own, own_block = F.col("own"), block_of(F.col("own"))
-    looked_up = F.transform(F.sequence(F.lit(0), F.col("shards") - 1), lambda shard: task(shard, own_block, shard == own, F.lit(True)))
-    other_blocks = F.filter(F.sequence(F.lit(0), block_of(F.col("shards") - 1)), lambda block: block != own_block)
-    met = F.transform(other_blocks, lambda block: task(own, block, F.lit(True), F.lit(False)))
-    return placed.select("label", "dimensions", "first", "copies", "embedding", F.inline(F.concat(looked_up, met)))
+    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return other.select("label", "dimensions", "first", "copies", "embedding", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98) -> DataFrame:
@@ -193,7 +187,7 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0
     precision, is at least ``least``.  ``n_links`` counts the other vectors
     linked with one, ``component_id`` is the smallest vec_id that links lead to,
     and ``kept`` tells whether that is the vector itself.  Every pair reported
-    is exact; audits hold the share of pairs found to ``recall``.
+    is exact and counts on both sides; audits hold the share of pairs found to ``recall``.
 
     A vector that is missing, zero or not finite, or has no label, is linked
     with nothing, as is one without a vec_id.  Only vectors of the same length
@@ -206,32 +200,37 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0
     # Equal vectors are looked up once, and count for all of them.
     distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        forget()
+        low, high = key[2].as_py(), key[3].as_py()
         embedding = rows.column("embedding").combine_chunks()
         values = embedding.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
         values /= np.sqrt((values * values).sum(1, keepdims=True))
-        ids, copies = rows.column("first").to_numpy(), rows.column("copies").to_numpy()
-        member, lookup = (np.flatnonzero(rows.column(c).to_numpy(zero_copy_only=False)) for c in ("member", "lookup"))
-        if not len(member) or not len(lookup):
-            return pa.table({"a": ids[:0], "b": ids[:0], "links": copies[:0]})
+        ids, copies, own = (rows.column(c).to_numpy() for c in ("first", "copies", "own"))
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        near = np.zeros((len(left), len(right)), dtype=bool)
+        if len(left) and len(right):
+            look_up(values[left], values[right], least, recall, near)
+            look_up(values[right], values[left], least, recall, near.T) if low != high else np.logical_or(near, near.T, out=near)
+        if low == high:
+            np.fill_diagonal(near, False)
         order = np.argsort(ids, kind="stable")
         rank = np.empty(len(ids), dtype=np.int64)
         rank[order] = np.arange(len(ids))
         count = np.zeros(len(ids), dtype=np.int64)
         label = np.arange(len(ids))
-        place = np.full(len(ids), -1)
-        place[member] = np.arange(len(member))
-        for left, right in links_in_shard(values[member], values[lookup], place[lookup], least, recall):
-            left, right = lookup[left], member[right]
-            other = left != right
-            left, right = left[other], right[other]
-            count += np.bincount(left, copies[right], minlength=len(ids)).astype(np.int64)
-            label = spanning_links(np.r_[np.arange(len(ids)), rank[left]], np.r_[label, rank[right]], len(ids))
+        for at in range(0, len(left), SEARCHES):  # near copies may make a pair of every two vectors
+            row, column = np.nonzero(near[at : at + SEARCHES])
+            a, b = left[at + row], right[column]
+            count += np.bincount(a, copies[b], minlength=len(ids)).astype(np.int64)
+            if low != high:
+                count += np.bincount(b, copies[a], minlength=len(ids)).astype(np.int64)
+            label = spanning_links(np.r_[np.arange(len(ids)), rank[a]], np.r_[label, rank[b]], len(ids))
         label = label[rank]
         linked = (count > 0) | (ids[order][label] != ids)
         return pa.table({"a": ids[linked], "b": ids[order][label][linked], "links": count[linked]})
 
-    found = saved(deal(distinct).groupBy("label", "dimensions", "shard", "block").applyInArrow(compare, "a long, b long, links long"))
+    found = saved(deal(distinct).groupBy("label", "dimensions", "low", "high").applyInArrow(compare, "a long, b long, links long"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("id", "first")
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     classes = distinct.join(counts, "first", "left").join(components, "first", "left").select(

@@ -47,7 +47,7 @@ def passes_luhn(number: str) -> bool:
 
 def is_address(text: str) -> bool:
     parts = text.split(".")
-    return len(parts) == 4 and all(p.isdigit() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+    return len(parts) == 4 and all(p.isdigit() and len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -93,8 +93,9 @@ def invented(random: np.random.Generator) -> tuple[str, int]:
     if kind == 1:
         return ".".join(str(x) for x in random.integers(0, 256, 4)), kind
     if kind == 2:
-        mark = one_of("", "", " ", "-")
-        return mark.join(number(4) for _ in range(4)), kind
+        mark, own = one_of("", "", " ", "-"), number(15)
+        own += next(c for c in "0123456789" if passes_luhn(own + c))
+        return mark.join(own[k : k + 4] for k in range(0, 16, 4)), kind
     if kind == 3:
         a, b, c = number(3), number(3), number(4)
         return one_of(f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"+{number(2)} {a} {b} {c}", f"{a}.{b}.{c}"), kind
@@ -131,7 +132,11 @@ def train(docs: DataFrame, passages: int = 300, steps: int = 250, batch: int = 4
     The passages (400 characters each, from the documents with the lowest hash
     of their id) only lend their language; the labelled spans are the values.
     """
-    sample = id_and_text(docs).select(F.xxhash64("doc_id").alias("place"), F.substring("text", 1, 400).alias("text"))
+    # A hash leaves some 20 times as many passages as needed, so that tasks have little to send.
+    range_ = 1 << 60
+    share = min(range_, 20 * passages * range_ // max(1, docs.count()))
+    place = F.xxhash64("doc_id")
+    sample = id_and_text(docs).where(F.pmod(place, F.lit(range_)) < share).select(place.alias("place"), F.substring("text", 1, 400).alias("text"))
     texts = [r["text"] for r in sample.orderBy("place", "text").limit(passages).collect()]
     tagger = Tagger.new(4 + len(OWN_SYMBOLS), 2 * len(KINDS) + 1, seed=seed)
     tagger.fit(lessons(texts, steps, batch, seed))

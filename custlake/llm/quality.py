@@ -149,6 +149,22 @@ def perhaps_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.withColumn("_bucket", F.bitmap_bucket_number(place())).join(F.broadcast(bits), "_bucket").where(there).select(*docs.columns)
 
 
+def frequent_words(vocabulary: DataFrame) -> DataFrame:
+    """The words counted most often, at most ``FREQUENT_WORDS`` of them.
+
+    How many words have about which count is found first, so that no more than
+    these leave the tasks.
+    """
+    level = F.floor(F.log2(F.col("n")) * 16).cast("int")
+    left, least = FREQUENT_WORDS, 0
+    for row in vocabulary.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # 1,024 rows at most
+        left -= row["count"]
+        if left < 0:
+            least = row["level"] + 1
+            break
+    return vocabulary.where(level >= least)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 1.1) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` of each document, and ``rejected``, whether it is above its language's limit.
 
@@ -177,7 +193,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, ma
     total, kinds = sizes[0] or 1, sizes[5]
     taken = discounts(list(sizes[1:5]))
     spelt = (taken[1] * sizes[1] + taken[2] * sizes[2] + taken[3] * (kinds - sizes[1] - sizes[2])) / total if kinds else 1.0
-    frequent = vocabulary.orderBy(F.desc("n"), "item").limit(FREQUENT_WORDS).toPandas().sort_values("item")
+    frequent = frequent_words(vocabulary).toPandas().sort_values("item")
     model = spark.sparkContext.broadcast((bits, frequent["item"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64)))
 
     def gain(n: np.ndarray, spelling: np.ndarray) -> np.ndarray:

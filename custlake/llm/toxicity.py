@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from custlake.llm.batches import id_and_text, map_parts
 
 BITS = 18
+RANGE = 1 << 60
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -115,8 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, levels: int =
     no toxic or no clean document among them, the model scores every text 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    share = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(RANGE, most * RANGE // max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(RANGE)) < share)
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
