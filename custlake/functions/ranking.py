@@ -24,7 +24,8 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def bucketed_row_number(
-    df: DataFrame, key: str, ts: str, tiebreak: str, bucket: str = "1 day", out: str = "seq", total: str | None = None
+    df: DataFrame, key: str, ts: str, tiebreak: str, bucket: str = "1 day", out: str = "seq", total: str | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """``row_number()`` per ``key`` ordered by (``ts``, ``tiebreak``), without one task per key.
 
@@ -34,10 +35,13 @@ def bucketed_row_number(
     the row count of the key's earlier buckets.  Those counts form a small
     table (one row per key and bucket) that is joined back on (key, bucket),
     so even the join spreads a hot key over its buckets.  With ``total`` the
-    key's row count is attached as well.
+    key's row count is attached as well.  With ``known``, only rows whose key is in
+    that table stay; the small table of counts is filtered for it, not the rows.
     """
     b = df.withColumn("_bucket", F.window(F.col(ts), bucket).start)
     counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if known is not None:
+        counts = counts.join(known.select(key), key, "left_semi")
     w_prev = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_prev), F.lit(0)))
     if total:

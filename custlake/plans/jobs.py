@@ -60,12 +60,39 @@ def _profiles(lake: Lake) -> DataFrame:
 
 
 def publish(df: DataFrame, spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Replace a published table with ``df`` and return the table as written."""
-    path = work_dir(spark, "gold", source_tag(root), name)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the next version of a published table and return that version.
+
+    The version counts once Spark has marked it as complete, so a crash leaves the
+    one before it in force, and tables read earlier can still be evaluated.  Old
+    versions stay until the shared folder is cleared.
+    """
+    path = _version_path(spark, root, name, 1 + max([0, *_versions(spark, root, name)]))
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _version_path(spark: SparkSession, root: str, name: str, version: int) -> str:
+    return f"{work_dir(spark, 'gold', source_tag(root), name)}/version={version:08d}"
+
+
+def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """All versions begun of a published table."""
+    from custlake.sources.files import list_names
+
+    names = list_names(spark, work_dir(spark, "gold", source_tag(root), name))
+    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The latest complete version of a published table, if there is any."""
+    from custlake.sources.files import exists
+
+    for version in sorted(_versions(spark, root, name), reverse=True):
+        if exists(spark, f"{_version_path(spark, root, name, version)}/_SUCCESS"):
+            return spark.read.parquet(_version_path(spark, root, name, version))
+    return None
+
+
 # Landing tables the profile is built from.
 PROFILE_INPUTS = [
     "dim_customer", "dim_account", "dim_geography", "product_catalog", "fact_subscription", "fact_invoice",
@@ -95,9 +122,8 @@ def _publish_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the profile, recording what it was built from."""
     stamp = _profile_fingerprint(spark, root)
     table = publish(_profiles(Lake(spark, root)), spark, root, "customer_360")
-    spark.createDataFrame([(stamp,)], "stamp string").coalesce(1).write.mode("overwrite").json(
-        work_dir(spark, "gold", source_tag(root), "customer_360_stamp")
-    )
+    made = spark.createDataFrame([(stamp, table.inputFiles()[0].rpartition("/")[0])], "stamp string, path string")
+    publish(made.coalesce(1), spark, root, "customer_360_stamp")
     return table
 
 
@@ -107,13 +133,10 @@ def current_profiles(spark: SparkSession, root: str) -> DataFrame:
     Queries that read the profile share one build per data version instead
     of rebuilding it each time.
     """
-    from custlake.sources.files import exists
-
-    stamp_path = work_dir(spark, "gold", source_tag(root), "customer_360_stamp")
-    if exists(spark, f"{stamp_path}/_SUCCESS"):
-        saved = spark.read.json(stamp_path).first()
-        if saved is not None and saved["stamp"] == _profile_fingerprint(spark, root):
-            return spark.read.parquet(work_dir(spark, "gold", source_tag(root), "customer_360"))
+    made = published(spark, root, "customer_360_stamp")
+    saved = made.first() if made is not None else None
+    if saved is not None and saved["stamp"] == _profile_fingerprint(spark, root):
+        return spark.read.parquet(saved["path"])
     return _publish_profiles(spark, root)
 
 
@@ -259,9 +282,7 @@ def bill_run(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     periods = billing.billing_periods(lake.dim_account, lake.fact_subscription, AS_OF, 12)
     lines = billing.bill_lines(periods, _priced(lake), 0.2)
-    path = work_dir(spark, "gold", source_tag(root), "bill_run_lines")
-    lines.write.mode("overwrite").parquet(path)
-    return billing.invoice_totals(periods, spark.read.parquet(path))
+    return billing.invoice_totals(periods, publish(lines, spark, root, "bill_run_lines"))
 
 
 def past_due_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -504,6 +525,15 @@ def customer_state_at(spark: SparkSession, root: str) -> DataFrame:
     return events.customer_state_at(Lake(spark, root).customer_events, "2026-06-15T12:00:00")
 
 
+def customer_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact's customer state, outages and web views, as it stood at the contact's own time."""
+    from custlake.operators import facts, history
+
+    lake = Lake(spark, root)
+    contacts = facts.distinct_contacts(lake.fact_contact.filter(F.col("customer_id").isNotNull()))
+    return history.customer_state_history(contacts, lake.customer_events)
+
+
 def outage_impacts(spark: SparkSession, root: str) -> DataFrame:
     """Customer impact rows of area outages in the last 30 days."""
     from custlake.operators import events

@@ -1,13 +1,15 @@
 """The ordered batch refresh: landing check, bronze, gold, churn model, scores, cross-sell, profile.
 
-Each step starts only after the previous one succeeded; a failing step
-stops the chain and the report marks the rest as skipped.
+Each step starts only after the previous one succeeded.  When a step fails, the
+report marks the rest as skipped and is saved, and the chain raises an error, so a
+scheduler sees the failure.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,4 +44,9 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
             log.exception("step %s failed", name)
             report.append((name, f"failed: {type(exc).__name__}", None, round(time.time() - start, 3)))
             failed = True
-    return spark.createDataFrame(report, "step string, status string, row_count bigint, seconds double")
+    table = spark.createDataFrame(report, "step string, status string, row_count bigint, seconds double")
+    if failed:
+        path = work_dir(spark, "refresh_reports", source_tag(root), uuid.uuid4().hex)
+        table.coalesce(1).write.json(path)
+        raise RuntimeError(f"{next(name for name, status, *_ in report if status.startswith('failed'))} failed; the report is in {path}")
+    return table

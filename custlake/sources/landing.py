@@ -120,15 +120,17 @@ def table_manifest(spark: SparkSession, tables: dict[str, DataFrame], out: str |
 
 
 def referential_integrity(tables: dict[str, DataFrame], relationships: Iterable[tuple[str, str, str, str]] = RELATIONSHIPS) -> DataFrame:
-    """Per declared relationship: stored child rows whose non-NULL key has no parent row."""
+    """Per declared relationship: stored child rows whose non-NULL key has no parent row.
+
+    Children are counted by key first, so a key that many of them share is one row in the join.
+    """
     parts = []
     for child, ccol, parent, pcol in relationships:
         keys = tables[parent].select(F.col(pcol).alias("_k")).distinct()
-        orphans = (
-            tables[child].select(F.col(ccol).alias("_k")).filter(F.col("_k").isNotNull()).join(keys, "_k", "left_anti")
-        )
+        children = tables[child].filter(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = children.join(keys, "_k", "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")).select(
                 F.lit(f"{child}.{ccol} -> {parent}.{pcol}").alias("relationship"), "orphans"
             )
         )

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custlake.operators.events import page_views, sessionize, ticket_states
+from custlake.operators.events import merged_tickets, page_views, sessionize, ticket_parts
 from custlake.functions.time import utc_date
 from custlake.operators.routing import route
 from custlake.sources.schemas import SCHEMAS
-from custlake.streaming.sinks import append_new, key_bucket
+from custlake.streaming.sinks import append_new, key_bucket, write_batch
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["customer_events"].fields]
 
@@ -65,69 +65,53 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def windowed_event_counts(feed: DataFrame, store: str, counts: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep hourly counts per event type, recounting only the days a batch touches.
+def windowed_event_counts(feed: DataFrame, counts: str, checkpoint: str, lateness: str = "4 days", trigger_once: bool = True) -> StreamingQuery:
+    """Add each batch's new events to the hourly counts in ``counts``.
 
-    New events are first added once to an event store partitioned by day;
-    the counts of every touched day are then recomputed from the store and
-    replace that day's partition of the counts table, so late events land in
-    their own window and replays change nothing.
+    The stream remembers the ids of events for as long as ``lateness``, the time
+    within which the feed delivers and repeats an event, and lets each through once.
+    A batch writes one row per hour, event type and customer that it has events of,
+    and reads nothing that earlier batches have written.
     """
+    once = feed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        dated = _with_date(df)
-        days = [r[0] for r in dated.select("event_date").distinct().collect()]
-        if not days:
-            return
-        append_new(dated, store, "event_id", "event_date")
-        touched = spark.read.parquet(store).filter(F.col("event_date").isin(days))
-        fresh = hourly_counts(touched).withColumn("window_date", utc_date("window_start"))
-        (
-            fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date").parquet(counts)
-        )
-
-    return _start(feed, batch, checkpoint, "windowed_event_counts", trigger_once)
+        hour = F.window("event_time", "1 hour").start.alias("window_start")
+        write_batch(df.groupBy(hour, "event_type", "customer_id").agg(F.count("*").alias("events")), counts, batch_id)
 
+    return _start(once, batch, checkpoint, "windowed_event_counts", trigger_once)
 
-# ------------------------------------------------------------------ ticket state
 
-TICKET_BUCKETS = 256
+def read_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Events and distinct customers per hour and event type, from the counts of all batches."""
+    rows = spark.read.schema("window_start timestamp, event_type string, customer_id string, events bigint").parquet(counts)
+    by_customer = rows.groupBy("window_start", "event_type", "customer_id").agg(F.sum("events").alias("events"))
+    return by_customer.groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"), F.count("customer_id").alias("customers")
+    )
+
 
+# ------------------------------------------------------------------ ticket state
 
-def outage_ticket_state(feed: DataFrame, store: str, tickets: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Upsert the current state of every outage ticket from the outage updates of the feed.
+def outage_ticket_state(feed: DataFrame, tickets: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Add what each batch tells of outage tickets to ``tickets``.
 
-    Updates are added once to an update store partitioned by a hash bucket of
-    the ticket id; the tickets of every bucket a batch touches are then
-    recomputed from the store and replace that bucket of the ticket table.
-    State is always derived from all of a ticket's updates, so a late older
-    update never overwrites a newer status and a replayed batch changes
-    nothing.
+    A batch writes one compact row per ticket that it has updates of.  Such rows are
+    merged by ticket when the table is read: by the times of the updates, so a late
+    older update never overwrites a newer status, and by their ids, so repeats and
+    replayed batches change nothing.  A batch's work does not grow with the table.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        ups = df.filter(F.col("event_type") == "outage").select(
-            "event_id", "customer_id", "event_time", "outage.*"
-        ).withColumn("bucket", key_bucket("outage_event_id", TICKET_BUCKETS))
-        buckets = [r[0] for r in ups.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        append_new(ups, store, "event_id", "bucket")
-        touched = spark.read.parquet(store).filter(F.col("bucket").isin(buckets))
-        states = ticket_states(touched).withColumn("bucket", key_bucket("outage_event_id", TICKET_BUCKETS))
-        (
-            states.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(tickets)
-        )
+        updates = df.filter(F.col("event_type") == "outage").select("event_id", "customer_id", "event_time", "outage.*")
+        write_batch(ticket_parts(updates), tickets, batch_id)
 
     return _start(feed, batch, checkpoint, "outage_ticket_state", trigger_once)
 
 
 def read_tickets(spark: SparkSession, tickets: str) -> DataFrame:
-    return spark.read.parquet(tickets).drop("bucket")
+    """The current state of every outage ticket."""
+    return merged_tickets(spark.read.parquet(tickets).drop("batch_id"))
 
 
 # ------------------------------------------------------------------ web sessions

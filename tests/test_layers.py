@@ -121,3 +121,28 @@ def test_profile_publish_replaces_and_keeps_one_row_per_account(spark, odd):
     second = jobs.customer_360_build(spark, odd)
     assert second.count() == first == known.count()
     assert second.select("account_id").distinct().count() == known.select("account_id").distinct().count()
+
+
+def test_a_published_table_can_be_read_after_it_is_replaced(spark, tmp_path):
+    from custlake.plans import jobs
+    from custlake.session import source_tag, work_dir
+
+    root = str(tmp_path)
+    assert jobs.published(spark, root, "numbers") is None
+    first = jobs.publish(spark.range(3), spark, root, "numbers")
+    assert jobs.publish(spark.range(5), spark, root, "numbers").count() == 5
+    assert first.count() == 3
+    # A version that a crash left without Spark's mark does not count.
+    os.makedirs(f"{work_dir(spark, 'gold', source_tag(root), 'numbers').removeprefix('file:')}/version=00000003")
+    assert jobs.published(spark, root, "numbers").count() == 5
+    assert jobs.publish(spark.range(7), spark, root, "numbers").count() == jobs.published(spark, root, "numbers").count() == 7
+
+
+def test_a_failed_refresh_saves_its_report_and_raises(spark, tmp_path, monkeypatch):
+    from custlake.plans import jobs, refresh
+
+    monkeypatch.setattr(jobs, "landing_check", lambda spark, root: spark.range(1))
+    with pytest.raises(RuntimeError, match="churn_model_training failed") as raised:
+        refresh.full_refresh(spark, str(tmp_path))
+    report = {r.step: r.status for r in spark.read.json(str(raised.value).rpartition(" ")[2]).collect()}
+    assert report["landing_check"] == "succeeded" and report["churn_scoring"] == "skipped"
