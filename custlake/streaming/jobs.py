@@ -10,6 +10,7 @@ with the same query.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from custlake.operators.events import merged_tickets, page_views, sessionize, ticket_parts
 from custlake.functions.time import utc_date
 from custlake.operators.routing import route
+from custlake.sources.files import exists
 from custlake.sources.schemas import SCHEMAS
 from custlake.streaming.sinks import append_new, key_bucket, write_batch
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["customer_events"].fields]
+SESSION_SCHEMA = (
+    "customer_id string, session_start timestamp, session_end timestamp, duration_seconds double, "
+    "entry_page string, exit_page string, device_type string, page_views bigint, authenticated boolean, "
+    "converted boolean"
+)
 
 
 def run(query: StreamingQuery) -> None:
@@ -156,20 +163,47 @@ def web_sessions(feed: DataFrame, table: str, checkpoint: str, gap_seconds: int
     """Append each closed session to ``table`` once; a replayed batch replaces its own output."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(table)
+        write_batch(df, table, batch_id)
 
     return _start(session_stream(feed, gap_seconds, lateness), batch, checkpoint, "web_sessions", trigger_once)
 
 
-def open_sessions(feed: DataFrame, closed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions of the views that come after each customer's last closed session."""
-    last = closed.groupBy("customer_id").agg(F.max("session_end").alias("last_end"))
-    views = page_views(feed).join(last, "customer_id", "left")
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """All closed sessions; none before the first batch."""
+    return spark.read.schema(SESSION_SCHEMA).parquet(table).drop("batch_id") if exists(spark, table) else spark.createDataFrame([], SESSION_SCHEMA)
+
+
+def open_sessions(feed: DataFrame, closed: DataFrame, since: int = 0, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of the views that come after each customer's last closed session.
+
+    All sessions that began before ``since`` (microseconds) are closed, so older
+    views and closed sessions that ended by then are not read.
+    """
+    start = F.timestamp_micros(F.lit(since))
+    last = closed.where(F.col("session_end") >= start).groupBy("customer_id").agg(F.max("session_end").alias("last_end"))
+    views = page_views(feed.where(F.col("event_time") >= start)).join(last, "customer_id", "left")
     return sessionize(views.where("last_end is null or event_time > last_end").drop("last_end"), gap_seconds)
 
 
+def closed_until(spark: SparkSession, table: str) -> int:
+    """The latest time noted in ``table`` before which every session has been closed; 0 if there is none."""
+    return spark.read.schema("until bigint").parquet(table).agg(F.max("until")).first()[0] or 0 if exists(spark, table) else 0
+
+
+def note_closed_until(query: StreamingQuery, still_open: DataFrame, table: str) -> None:
+    """Note in ``table`` up to when sessions are closed after a run of ``web_sessions``.
+
+    Views older than the watermark come no more, so this is the watermark or, if
+    earlier, the start of the first session that is still open.  A run without a
+    new batch tells nothing and notes nothing.
+    """
+    times = [p["eventTime"].get("watermark") for p in query.recentProgress]
+    watermark = max((int(dt.datetime.fromisoformat(t).timestamp()) * 1_000_000 for t in times if t), default=0)
+    if watermark > 0:
+        until = F.least(F.lit(watermark), F.min(F.unix_micros("session_start"))).alias("until")
+        still_open.agg(until).write.mode("append").parquet(table)
+
+
 # ------------------------------------------------------------------ message routing
 
 def routed_messages(contacts: DataFrame, signals: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
