@@ -43,55 +43,38 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, clear: float = 4.0, rounds: int = 3) -> OrdinalModel:
-    """Fit weights and thresholds to texts (their feature numbers) and their grades.
-
-    However many words there are, each one in at least ``least_texts`` texts may
-    take part.  A round adds those whose texts are graded above 0 more or less often
-    than the model says so far, by at least ``clear`` standard deviations, and fits
-    anew.  It ends when there is none, or after ``rounds``.
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.1, penalty: float = 2e-4, least_texts: int = 5, clear: float = 4.0) -> OrdinalModel:
+    """Fit weights and thresholds to the log-likelihood of the grades by accelerated proximal gradient (Adam).
+
+    However many words there are, each one in at least ``least_texts`` texts takes
+    part if these are graded above 0 more or less often than all texts, by
+    ``clear`` standard deviations or more.  A first half of the steps with
+    ``penalty``, the weight of the L1 norm, leaves those that say nothing besides
+    the others at zero; the second half fits the rest freely.
     """
+    levels = int(grades.max())
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     slot = np.concatenate(rows)
-    may = np.bincount(slot, minlength=1 << BITS) >= least_texts
-    used = np.zeros(1 << BITS, dtype=bool)
-    model = None
-    chance = np.full(len(rows), np.mean(grades > 0))
-    for _ in range(rounds):
-        excess = np.bincount(slot, ((grades > 0) - chance)[text], minlength=1 << BITS)
-        variance = np.bincount(slot, (chance * (1 - chance))[text], minlength=1 << BITS)
-        fresh = may & ~used & (excess**2 > clear**2 * np.maximum(variance, 0.01))
-        if model is not None and not fresh.any():
-            break
-        used |= fresh
-        model = _fit_words(text, slot, grades, np.flatnonzero(used))
-        chance = model.above(np.bincount(text, model.weights[slot], minlength=len(rows)))[:, 0]
-    return model
-
-
-def _fit_words(text: np.ndarray, slot: np.ndarray, grades: np.ndarray, used: np.ndarray, steps: int = 600, rate: float = 0.1, penalty: float = 2e-4) -> OrdinalModel:
-    """Maximise the log-likelihood of the grades over the weights of ``used`` by accelerated proximal gradient (Adam).
-
-    A first half of the steps with ``penalty``, the weight of the L1 norm, leaves
-    words that say nothing at zero; the second half fits the others freely.
-    """
-    levels = int(grades.max())
+    inside = np.bincount(slot, grades[text] > 0, minlength=1 << BITS)
+    seen = np.bincount(slot, minlength=1 << BITS)
+    share = np.mean(grades > 0)
+    used = np.flatnonzero((seen >= least_texts) & ((inside - seen * share) ** 2 > clear**2 * seen * share * (1 - share)))
     number = np.full(1 << BITS, -1)
     number[used] = np.arange(len(used))
     kept = number[slot] >= 0
     text, slot = text[kept], number[slot[kept]]
-    importance = np.full(len(grades), 1 / len(grades))
+    importance = np.full(len(rows), 1 / len(rows))
     parameters = np.r_[np.zeros(len(used)), np.linspace(1, 2, levels)]
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
         w, t = parameters[: len(used)], parameters[len(used) :]
-        score = np.bincount(text, w[slot], minlength=len(grades))
-        edges = np.c_[np.ones(len(grades)), 1 / (1 + np.exp(np.clip(t - score[:, None], -50, 50))), np.zeros(len(grades))]
+        score = np.bincount(text, w[slot], minlength=len(rows))
+        edges = np.c_[np.ones(len(rows)), 1 / (1 + np.exp(np.clip(t - score[:, None], -50, 50))), np.zeros(len(rows))]
         slope = edges * (1 - edges)
-        at = np.arange(len(grades))
+        at = np.arange(len(rows))
         chance = np.maximum(edges[at, grades] - edges[at, grades + 1], 1e-9)
         lower, upper = slope[at, grades] / chance * importance, slope[at, grades + 1] / chance * importance
-        by_threshold = np.zeros((len(grades), levels + 2))
+        by_threshold = np.zeros((len(rows), levels + 2))
         by_threshold[at, grades] += lower
         by_threshold[at, grades + 1] -= upper
         gradient = np.r_[np.bincount(slot, (upper - lower)[text], minlength=len(used)), by_threshold[:, 1:-1].sum(0)]
@@ -110,17 +93,19 @@ def _fit_words(text: np.ndarray, slot: np.ndarray, grades: np.ndarray, used: np.
     return OrdinalModel(weights, parameters[len(used) :])
 
 
-def grade_labels(rows: list[np.ndarray], toxic: np.ndarray, levels: int = 3) -> np.ndarray:
-    """Severity grades from yes/no labels: 0 is clean, and toxic texts are graded by how surely a first model tells them.
+def grade_labels(rows: list[np.ndarray], toxic: np.ndarray, levels: int = 3, telling: float = 20.0) -> np.ndarray:
+    """Severity grades from yes/no labels: 0 is clean, and a toxic text's grade grows with its telling words.
 
-    That model only parts toxic texts from the others.  Its scores of the toxic
-    ones are cut into ``levels`` equal shares; equal scores get equal grades.
+    A word is telling if it is at least ``telling`` times as frequent among
+    toxic texts as among the others.  One or none makes grade 1, two make
+    grade 2, and so on up to ``levels``.
     """
-    inside = toxic == 1
-    model = fit(rows, inside.astype(np.int64))
-    score = np.array([model.weights[r].sum() for r in rows])
-    cuts = np.quantile(score[inside], np.arange(1, levels) / levels)
-    return np.where(inside, 1 + np.searchsorted(cuts, score), 0)
+    count = lambda chosen: np.bincount(np.concatenate([np.empty(0, np.int32), *(r for r, c in zip(rows, chosen) if c)]), minlength=1 << BITS)
+    inside, outside = count(toxic == 1), count(toxic == 0)
+    share_in = inside / max(1, np.sum(toxic == 1))
+    share_out = (outside + 0.5) / max(1, np.sum(toxic == 0))
+    marks = (share_in > 0.02) & (share_in > telling * share_out)
+    return np.array([min(levels, max(1, int(marks[r].sum()))) if t else 0 for r, t in zip(rows, toxic)])
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, levels: int = 3) -> OrdinalModel:
