@@ -1,10 +1,12 @@
 """Group documents whose sets of word shingles are nearly equal, by exact Jaccard similarity.
 
-Two sets as similar as asked for differ in at most d shingles.  Cut by hash into
-more than d parts, they agree on at least one part.  Documents that share a part
-form a group of similar documents, and no link leaves a group.  So that passages
-found in many documents do not tie unlike ones, parts are made of rarer
-shingles; only a document with too few of these is tied by all of its shingles.
+Shingles are counted over all documents.  If a set is sorted from its rarest
+shingle to its most frequent one, a similar set has one of the first too, as too
+few are left behind them.  Documents that share one of these form a group of
+similar documents, and no link leaves a group.  So passages found in many
+documents do not tie unlike ones, and most documents, which have enough shingles
+of their own, are compared with none.  As similar sets differ in few shingles, it
+is enough to count those of each set with the smallest hashes (see ``looked_at``).
 
 Within a group, a token-group matrix decides what to compare: small bundles of
 alike documents store the union of their shingles, and a document opens a bundle
@@ -14,9 +16,12 @@ blocks of few documents and few shingles, and a task compares two blocks.  Equal
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.llm.batches import id_and_text, map_parts
@@ -28,8 +33,10 @@ SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 BUNDLE = 16
-BLOCK = 400
+BLOCK = 2000
 BLOCK_SHINGLES = 1_000_000
+BLOCK_CELLS = 400_000_000
+COUNTED = 1000
 
 
 def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
@@ -60,51 +67,6 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     return out
 
 
-class SizeClasses:
-    """Ranges of set sizes such that similar sets lie in the same range or in neighbouring ones."""
-
-    def __init__(self, percent: int):
-        self.percent, self.last, self.apart = percent, [0], [0]
-
-    def number(self, size: int) -> int:
-        while self.last[-1] < size:
-            high = (self.last[-1] + 1) * 100 // self.percent
-            both = high + high * 100 // self.percent
-            self.last.append(high)
-            self.apart.append(both * (100 - self.percent) // (100 + self.percent))
-        return int(np.searchsorted(self.last, size))
-
-    def _hashes(self, tokens: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray, bool]:
-        """Hashes of the parts of ``tokens``, which parts are not empty, and whether these alone show every similar set.
-
-        Similar sets agree on more parts than ``spare``.  A set with no more
-        empty parts than that shares one that is not empty.
-        """
-        apart = self.apart[k]
-        spare = apart // 4 + 1 if apart else 0
-        parts = apart + spare + 1
-        sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(tokens, 1), dtype=np.uint64)]
-        part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        filled = edges[1:] > edges[:-1]
-        hashes = mix(sums[edges[1:]] - sums[edges[:-1]] + np.arange(parts, dtype=np.uint64), 2 * k + seed)
-        enough = np.count_nonzero(~filled) <= spare
-        return hashes, filled, enough
-
-    def part_hashes(self, tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set: those shared with sets of its own range or above, and of the one below."""
-        own = self.number(len(tokens))
-        rare = tokens[~np.isin(tokens, common, assume_unique=True)] if len(common) else tokens
-        out = []
-        for k in {own, max(1, own - 1)}:
-            hashes, filled, enough = self._hashes(rare, k, 10)
-            out.append(hashes[filled])
-            if not enough:  # a similar set that shares only empty parts with this one has as many of them
-                hashes, filled, enough = self._hashes(tokens, k, 11)
-                out.append(hashes[filled] if enough else hashes)
-        return np.concatenate(out)
-
-
 def similar_pairs(sets: list[np.ndarray], queries: np.ndarray, members: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, member) of set numbers that are at least ``percent`` similar, through a token-group matrix."""
     sizes = np.array([len(s) for s in sets])
@@ -149,20 +111,70 @@ def spanning_links(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray
         label = new
 
 
-def frequent_shingles(docs: DataFrame, words: int, share: float = 0.002) -> np.ndarray:
-    """Hashes of the shingles in at least ``share`` of a sixteenth of the documents, 5 at least.
+def looked_at(size: np.ndarray | int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of a set's smallest hashes are counted, and how many of these, at least, any similar set has too.
 
-    They only steer which shingles tie documents together, never the result.
-    There are at most 1 / ``share`` times as many as a document has shingles.
+    Similar sets differ in few shingles, so a part of each set, the same for all
+    by the order of the hashes, tells enough.
     """
-    sample = id_and_text(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0)
 
-    def listed(part: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(np.concatenate(shingle_sets(part.column("text").to_pylist(), words)).view(np.int64))], names=["shingle"])
+    def least(n):
+        return -(-n * percent // 100)
+
+    def common(n):
+        return np.minimum(-(-n // 4), least(n))
+
+    return size - least(size) + common(size), common(least(size))
+
 
-    counts = map_parts(sample, listed, "shingle long").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= max(5, int(share * sample.count()))).select("shingle").toArrow()
-    return np.sort(found.column("shingle").to_numpy().astype(np.int64).view(np.uint64))
+def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that more than one set holds, with the number of sets, at most ``COUNTED``.
+
+    Rows (shingle, whole) come sorted; a repeated row counts once.
+    """
+    forget()
+    held, sent = np.empty((2, 0), dtype=np.int64), 0
+    for batch in chain(batches, [None]):
+        rows = np.concatenate([held, np.stack([batch.column(n).to_numpy() for n in ("shingle", "whole")])], axis=1) if batch else held
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]]
+        starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+        lengths = np.diff(np.r_[starts, rows.shape[1]])
+        if sent:  # the first shingle is one of those with more sets than are counted
+            lengths[0] = max(lengths[0], COUNTED)
+        sets = np.minimum(np.repeat(lengths, np.diff(np.r_[starts, rows.shape[1]])), COUNTED)
+        # The last shingle may go on in the next batch.
+        end = rows.shape[1] if batch is None or lengths[-1] >= COUNTED else starts[-1]
+        out = np.flatnonzero(sets[sent:end] > 1) + sent
+        yield pa.record_batch([pa.array(rows[1, out]), pa.array(sets[out]), pa.array(rows[0, out])], names=["whole", "sets", "shingle"])
+        sent = int(end == rows.shape[1])
+        held = rows[:, end - sent :]
+
+
+def rarest_shingles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Of each set, the shared shingles of which a similar set has at least one among its own.
+
+    Rows (whole, sets, shingle) come sorted.  A set's first row has 0 for
+    ``sets`` and the set's size for ``shingle``.
+    """
+    forget()
+    held = np.empty((2, 0), dtype=np.int64)
+    for batch in chain(batches, [None]):
+        rows = np.concatenate([held, np.stack([batch.column(n).to_numpy() for n in ("whole", "shingle")])], axis=1) if batch else held
+        if not rows.shape[1]:
+            continue
+        starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+        lengths = np.diff(np.r_[starts, rows.shape[1]])
+        counted, common = looked_at(rows[1, starts], percent)
+        alone = counted - (lengths - 1)
+        wanted = counted - common + 1 - alone
+        at = np.arange(rows.shape[1]) - np.repeat(starts, lengths)
+        end = rows.shape[1] if batch is None else starts[-1]
+        out = np.flatnonzero((at > 0) & (at <= np.repeat(wanted, lengths)))
+        out = out[out < end]
+        yield pa.record_batch([pa.array(rows[1, out]), pa.array(rows[0, out])], names=["shingle", "whole"])
+        held = rows[:, end:]
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -183,39 +195,31 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         sizes = pa.array([len(s) for s in sets], pa.int64())
         return pa.record_batch([part.column("doc_id"), sizes, pa.array(whole)], names=["doc_id", "n_shingles", "whole"])
 
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
-
-    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
-        classes = SizeClasses(percent)
-        hashes = [classes.part_hashes(s, frequent.value) if len(s) else s for s in shingle_sets(part.column("text").to_pylist(), words)]
-        ids = np.repeat(part.column("doc_id").to_numpy(), [len(h) for h in hashes])
-        return pa.record_batch([pa.array(ids), pa.array(np.concatenate(hashes).view(np.int64))], names=["doc_id", "part"])
+    def spread(part: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(part.column("text").to_pylist(), words)
+        whole = np.array([mix(s, 5).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+        sets = [s[: looked_at(len(s), percent)[0]] for s in sets]
+        whole = np.repeat(whole, [len(s) for s in sets])
+        return pa.record_batch([pa.array(x.view(np.int64)) for x in (np.concatenate(sets), whole)], names=["shingle", "whole"])
 
-    # The texts are read twice, as that costs less than keeping the hashes of all parts.
+    # The texts are read twice, as that costs less than keeping all shingles.
     described = saved(map_parts(id_and_text(docs), describe, "doc_id long, n_shingles long, whole long"))
-    by_part = map_parts(id_and_text(docs).where("doc_id is not null"), cut, "doc_id long, part long")
-
-    def tie(batches):
-        """Tie each document to the first that has the same part; rows come sorted by part and doc_id."""
-        forget()
-        part = hub = None
-        for batch in batches:
-            parts, ids = (batch.column(n).to_numpy() for n in ("part", "doc_id"))
-            opens = np.flatnonzero(np.r_[len(parts) > 0 and parts[0] != part, parts[1:] != parts[:-1]])
-            hubs = np.repeat(np.r_[[hub] if hub is not None else [0], ids[opens]], np.diff(np.r_[0, opens, len(parts)]))
-            if len(parts):
-                part, hub = parts[-1], hubs[-1]
-            links = np.unique(np.stack([hubs, ids])[:, hubs != ids], axis=1)
-            yield pa.record_batch([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
-
-    ties = by_part.repartition("part").sortWithinPartitions("part", "doc_id").mapInArrow(tie, "a long, b long")
-    groups = connected_components(ties).withColumnRenamed("component", "group")
-
     # One document stands for all with the same set.
     some = described.where("n_shingles > 0 and doc_id is not null")
     first = some.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))
-    standing = saved(first.join(groups, first["first"] == groups["id"]).select(F.col("first").alias("doc_id"), "group", "size"))
-    needed = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+
+    each = map_parts(id_and_text(docs).where("doc_id is not null"), spread, "shingle long, whole long")
+    shared = each.repartition("shingle").sortWithinPartitions("shingle", "whole").mapInArrow(shared_shingles, "whole long, sets long, shingle long")
+    known = shared.union(first.select("whole", F.lit(0).cast("long"), "size"))
+    rarest = known.repartition("whole").sortWithinPartitions("whole", "sets", "shingle").mapInArrow(
+        lambda batches: rarest_shingles(batches, percent), "shingle long, whole long"
+    )
+    ties = rarest.select(F.col("whole").alias("a"), F.min("whole").over(Window.partitionBy("shingle")).alias("b"))
+    groups = connected_components(ties).withColumnRenamed("component", "group")
+
+    standing = saved(first.join(groups, first["whole"] == groups["id"]).select(F.col("first").alias("doc_id"), "group", "size"))
+    n, shingles = F.col("n"), F.col("shingles")
+    needed = F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES, F.sqrt(n * shingles / BLOCK_CELLS))).cast("int").alias("blocks")
     blocks = standing.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).where("n > 1").select("group", needed)
     compared = standing.drop("size").join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 

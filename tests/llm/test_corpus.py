@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,35 @@ def test_similar_documents_equal_brute_force(spark, docs, nothing, words, percen
     assert similar_sets.group_similar(nothing).count() == 0
 
 
+def batches_of(rows, names, size=7):
+    columns = np.array(sorted(rows), dtype=np.int64).reshape(-1, len(names)).T
+    return [pa.record_batch([pa.array(c[k : k + size]) for c in columns], names=names) for k in range(0, columns.shape[1], size)]
+
+
+def rows_of(batches):
+    return [tuple(r.values()) for b in batches for r in b.to_pylist()]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_similar_sets_are_tied_and_sets_with_a_common_passage_are_not(percent):
+    random_ = np.random.default_rng(percent)
+    passage = random_.integers(2**62, size=60)
+    sets = [np.unique(np.r_[passage, random_.integers(2**62, size=240)]) for _ in range(30)]
+    for size in (1, 2, 3, 9, 40, 200):
+        base = np.r_[passage, random_.integers(2**62, size=size)][-size:]
+        sets += [np.unique(np.r_[base[random_.random(size) < 0.97], random_.integers(2**62, size=size // 40)]) for _ in range(8)]
+    rows = [(int(x), k) for k, s in enumerate(sets) for x in s[: similar_sets.looked_at(len(s), percent)[0]]]
+    shared = rows_of(similar_sets.shared_shingles(iter(batches_of(rows, ["shingle", "whole"]))))
+    known = batches_of(shared + [(k, 0, len(s)) for k, s in enumerate(sets) if len(s)], ["whole", "sets", "shingle"])
+    front = {k: set() for k in range(len(sets))}
+    for shingle, k in rows_of(similar_sets.rarest_shingles(iter(known), percent)):
+        front[k].add(shingle)
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) > 0
+    pairs = [(a, b) for a in front for b in range(a) if similar(sets[a], sets[b])]
+    assert len(pairs) > 20 and all(front[a] & front[b] for a, b in pairs)
+    assert percent == 50 or not any(front[k] for k in range(30))
+
+
 def test_near_vectors_equal_exact_products(spark):
     random_ = np.random.default_rng(1)
     centre = random_.normal(size=(6, 16))
