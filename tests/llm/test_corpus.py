@@ -161,6 +161,15 @@ def rows_of(batches):
     return [tuple(r.values()) for b in batches for r in b.to_pylist()]
 
 
+def test_shingles_are_counted_over_all_sets(monkeypatch):
+    monkeypatch.setattr(similar_sets, "COUNTED", 20)
+    held = [1, 2, 5, 6, 7, 8, 13, 14, 19, 20, 21, 28, 60]
+    rows = [(shingle, whole) for shingle, n in enumerate(held) for whole in range(n)]
+    for size in (1, 7, 50, 1000):
+        got = rows_of(similar_sets.shared_shingles(iter(batches_of(rows + rows[::3], ["shingle", "whole"], size))))
+        assert sorted(got) == sorted((whole, min(held[shingle], 20), shingle) for shingle, whole in rows if held[shingle] > 1)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_similar_sets_are_tied_and_sets_with_a_common_passage_are_not(percent):
     random_ = np.random.default_rng(percent)
