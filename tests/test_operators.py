@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from custlake.operators import billing, churn, events, graph, lookups, profile, routing, search, service
@@ -288,6 +290,21 @@ def test_bm25_search_matches_brute_force(spark):
         assert all(math.isclose(r.score, s) for r, (_, s) in zip(mine, want))
 
 
+def test_only_the_best_documents_are_kept_while_postings_go_by(monkeypatch):
+    monkeypatch.setattr(search, "SCORES", 20)
+    random_ = np.random.default_rng(3)
+    words, ids = ["a", "b", "c", "d", "not asked"], np.sort(random_.choice(10_000, 300, replace=False))
+    rows = [(int(i), w, float(random_.integers(1, 4)) / 4) for i in ids for w in words if random_.random() < 0.6]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("doc_id", "term", "w"), r)) for r in rows[k : k + 17]]) for k in range(0, len(rows), 17)]
+    sets = [["a"], ["a", "c"], ["b", "c", "d"], ["d"]]
+    (out,) = search.best_documents(iter(batches), pa.table({"_n": pa.array(range(5, 9)), "terms": pa.array(sets)}), 3)
+    want = []
+    for n, terms in enumerate(sets, 5):
+        scores = {i: sum(w for d, t, w in rows if d == i and t in terms) for i in ids.tolist()}
+        want += [(n, i, scores[i]) for i in sorted(scores, key=lambda i: (-scores[i], i))[:3]]
+    assert sorted(tuple(r.values()) for r in out.to_pylist()) == sorted(want)
+
+
 def test_knowledge_titles_and_upsert(spark):
     docs = spark.createDataFrame(
         [(1, "## Billing FAQ  \nbody", "kb"), (2, "no heading", "kb"), (3, "\nstarts blank", "web")],
