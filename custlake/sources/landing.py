@@ -151,7 +151,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def dataset_export(
     spark: SparkSession, tables: dict[str, DataFrame], out: str, formats: Sequence[str] = ("csv", "parquet")
 ) -> DataFrame:
-    """Write every table to ``out/<format>/<name>`` (CSV with header, nested as JSON; Parquet as is)."""
+    """Write every table to ``out/<format>/<name>`` (gzipped CSV with header, nested as JSON; Parquet as is)."""
     rows = []
     for name, df in tables.items():
         for fmt in formats:
@@ -160,7 +160,7 @@ def dataset_export(
                 n = _write_counted(
                     _csv_ready(df), path, "csv", header="true", nullValue="", emptyValue='""',
                     timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", dateFormat="yyyy-MM-dd", timeZone="UTC",
-                    escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                    escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", compression="gzip",
                 )
             elif fmt == "parquet":
                 n = _write_counted(df, path)
