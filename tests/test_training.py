@@ -24,3 +24,24 @@ def test_a_fit_does_not_carry_the_steps_behind_its_rows(spark, tmp_path, monkeyp
         churn.train_churn(spark, features, split, str(tmp_path))
     plan, rows = found.value.args
     assert rows == 6 and "Join" not in plan and "InMemoryRelation" not in plan
+
+
+def test_a_fit_has_no_more_tasks_than_its_rows_need(spark, tmp_path, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    class Plan:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, train):
+            raise Fitted(train.rdd.getNumPartitions(), train.count())
+
+    monkeypatch.setattr(churn, "Pipeline", Plan)
+    monkeypatch.setattr(churn, "FIT_ROWS", 10)
+    rows = [(f"A{k}", k % 2, *[float(k)] * len(churn.FEATURES)) for k in range(100)]
+    features = spark.createDataFrame(rows, ["account_id", "churn_label", *churn.FEATURES]).repartition(50)
+    split = features.selectExpr("account_id", "'train' AS split")
+    with pytest.raises(Fitted) as found:
+        churn.train_churn(spark, features, split, str(tmp_path))
+    assert found.value.args == (11, 100)
